@@ -345,3 +345,28 @@ FEATURE_SPEC_B_SQL = f"""
 SELECT {_SPEC_A}, {_CLI} FROM ({FEATURE_MATRIX_SQL})
 WHERE {" AND ".join(f"cli_q{q}_m{mm} IS NOT NULL" for q in (1, 2, 3, 4) for mm in (0, 1, 2))}
 """
+
+VINTAGE_MASK_MULTI_SQL = " UNION ALL ".join(
+    f"SELECT DATE '{v}' AS vintage, * FROM ({vintage_mask_sql(v)})"
+    for v in ("1997-02-15", "1999-11-15", "2001-05-20")
+)
+
+REALTIME_GDP_LAGS_SQL = f"""
+SELECT DATE '2001-05-20' AS vintage, country_code, year_quarter, gdpv_qq_annualised,
+       lag(gdpv_qq_annualised, 1) OVER w AS gdp_lag1, lag(gdpv_qq_annualised, 2) OVER w AS gdp_lag2,
+       lag(gdpv_qq_annualised, 3) OVER w AS gdp_lag3, lag(gdpv_qq_annualised, 4) OVER w AS gdp_lag4,
+       lag(gdpv_qq_annualised, 1) OVER w - lag(gdpv_qq_annualised, 2) OVER w AS gdp_accel
+FROM ({VINTAGE_MASK_SQL})
+WINDOW w AS (PARTITION BY country_code ORDER BY year_quarter)
+"""
+
+RECONCILE_LINE_SQL = f"""
+WITH s AS ({GROWTH_RECONCILIATION_SQL}),
+l AS (SELECT * FROM (VALUES (0, 'qq_simple', 'Simple Q/Q vs G1'), (1, 'yy', 'Y/Y vs GY')) t(ord, measure, label))
+SELECT string_agg(
+         CASE WHEN s.n_total = 0 THEN l.label || ': N/A'
+              ELSE printf('%s: %d/%d breach 0.1pp (max %.3f)', l.label, s.n_breach, s.n_total,
+                          round(s.max_abs_diff_pp, 3)) END,
+         ' | ' ORDER BY l.ord) AS line
+FROM l JOIN s ON s.measure = l.measure
+"""

@@ -37,6 +37,9 @@ CASES = [
     ("drop_report", qj.drop_report, Q.DROP_REPORT_SQL, None),
     ("feature_spec_a", qj.feature_spec_a, Q.FEATURE_SPEC_A_SQL, ["country_code", "year_quarter"]),
     ("feature_spec_b", qj.feature_spec_b, Q.FEATURE_SPEC_B_SQL, ["country_code", "year_quarter"]),
+    ("vintage_mask_multi", qj.vintage_mask_multi, Q.VINTAGE_MASK_MULTI_SQL, ["vintage", "country_code", "year_quarter"]),
+    ("realtime_gdp_lags", qj.realtime_gdp_lags, Q.REALTIME_GDP_LAGS_SQL, ["country_code", "year_quarter"]),
+    ("reconcile_line", qj.reconcile_line, Q.RECONCILE_LINE_SQL, None),
 ]
 
 
