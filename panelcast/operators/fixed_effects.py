@@ -2,9 +2,10 @@
 
     y = a_i + b * x,  b = sum((x - xbar_i)(y - ybar_i)) / sum((x - xbar_i)^2),  a_i = ybar_i - b xbar_i
 
-Per-entity means come from a window over the entity, the slope from one global aggregate; the fit
-for many training samples at once (one per forecast origin) groups by the sample id as well. No
-driver round trip: the slope travels as a one-row frame per sample, broadcast to the predictions.
+Per-entity moments come from one grouped aggregate, the slope from a second, small aggregate over
+the per-entity rows; the fit for many training samples at once (one per forecast origin) groups by
+the sample id as well. No driver round trip: the slope travels as a one-row frame per sample,
+broadcast to the predictions.
 Entities unseen in training get the pooled intercept mean(y) - b * mean(x).
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,30 +26,34 @@ def fit(
 ) -> tuple[DataFrame, DataFrame]:
     """Returns (per-entity coefficients, per-sample slope and pooled intercept).
 
-    Per-entity frame: sample keys, entity, n_train, intercept (NULL when the slope is NULL).
+    Per-entity frame: sample keys, entity, n_train, slope, intercept, pooled_intercept.
     Per-sample frame: sample keys, slope, pooled_intercept.
+
+    One aggregate per entity gives n, the means and the within-entity co-moments
+    (``covar_pop * n``, ``var_pop * n``: Spark's streaming co-moment updates, stable for series
+    with a large level), and one aggregate over those per-entity rows gives the slope.
     """
     s = list(sample)
-    w = Window.partitionBy(*s, entity)
-    centred = train.select(
-        *s, entity, F.col(x).alias("_x"), F.col(y).alias("_y"),
-        (F.col(x) - F.avg(x).over(w)).alias("_dx"), (F.col(y) - F.avg(y).over(w)).alias("_dy"),
+    n = F.count(F.lit(1))
+    per = train.groupBy(*s, entity).agg(
+        n.alias("n_train"),
+        F.avg(x).alias("_xbar"),
+        F.avg(y).alias("_ybar"),
+        (F.covar_pop(x, y) * n).alias("_sxy"),
+        (F.var_pop(x) * n).alias("_sxx"),
     )
-    sums = centred.groupBy(*s).agg(
-        F.sum(F.col("_dx") * F.col("_dy")).alias("_sxy"),
-        F.sum(F.col("_dx") * F.col("_dx")).alias("_sxx"),
-        F.avg("_x").alias("_mx"),
-        F.avg("_y").alias("_my"),
+    sums = per.groupBy(*s).agg(
+        F.sum("_sxy").alias("_sxy"),
+        F.sum("_sxx").alias("_sxx"),
+        (F.sum(F.col("_xbar") * F.col("n_train")) / F.sum("n_train")).alias("_mx"),
+        (F.sum(F.col("_ybar") * F.col("n_train")) / F.sum("n_train")).alias("_my"),
     )
     slope = F.when(F.col("_sxx") != 0, F.col("_sxy") / F.col("_sxx"))
     global_fit = sums.select(*s, slope.alias("slope"), "_mx", "_my").select(
         *s, "slope", (F.col("_my") - F.col("slope") * F.col("_mx")).alias("pooled_intercept")
     )
-    means = train.groupBy(*s, entity).agg(
-        F.count(F.lit(1)).alias("n_train"), F.avg(x).alias("_xbar"), F.avg(y).alias("_ybar")
-    )
     per_entity = (
-        means.crossJoin(F.broadcast(global_fit)) if not s else means.join(F.broadcast(global_fit), s)
+        per.crossJoin(F.broadcast(global_fit)) if not s else per.join(F.broadcast(global_fit), s)
     ).select(
         *s, entity, "n_train", "slope",
         (F.col("_ybar") - F.col("slope") * F.col("_xbar")).alias("intercept"),

@@ -73,26 +73,25 @@ def pivot_mean(
 def latest_mean(df: DataFrame, keys: Sequence[str], ts_col: str, value_col: str) -> DataFrame:
     """Per key, the mean value of the rows at the key's latest ``ts_col`` (later releases replace).
 
-    Rows with a null value must be removed beforehand. The window and the aggregate cluster on the
-    same keys, so the plan shuffles once.
+    Rows with a null value must be removed beforehand. Two hash aggregates: (key, time) first, with
+    a map-side partial step that collapses repeated copies before any shuffle, then the latest
+    time per key by ``max_by`` (times are unique per key by then). A key sent a billion times
+    still reaches the second step as one row per release.
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*keys)
-    latest = df.withColumn("_latest", F.max(ts_col).over(w)).filter(F.col(ts_col) == F.col("_latest"))
-    return latest.groupBy(*keys).agg(
-        F.avg(value_col).alias(value_col), F.max(ts_col).alias(ts_col)
+    per_release = df.groupBy(*keys, ts_col).agg(F.avg(value_col).alias("_v"))
+    return per_release.groupBy(*keys).agg(
+        F.max_by("_v", ts_col).alias(value_col), F.max(ts_col).alias(ts_col)
     )
 
 
 def latest_smallest(df: DataFrame, keys: Sequence[str], ts_col: str, value_col: str) -> DataFrame:
     """Per key, the value of the row with the latest ``ts_col``; ties there take the smallest value.
 
-    One aggregate (map-side partial) over the ordering struct (ts, -value).
+    Same two-step shape as ``latest_mean``, with the minimum per (key, time).
     """
-    best = F.max(F.struct(F.col(ts_col).alias("ts"), (-F.col(value_col)).alias("neg")))
-    return df.groupBy(*keys).agg(best.alias("_best")).select(
-        *keys, (-F.col("_best.neg")).alias(value_col)
+    per_release = df.groupBy(*keys, ts_col).agg(F.min(value_col).alias("_v"))
+    return per_release.groupBy(*keys).agg(
+        F.max_by("_v", ts_col).alias(value_col), F.max(ts_col).alias(ts_col)
     )
 
 

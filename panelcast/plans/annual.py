@@ -1,8 +1,9 @@
 """The annual area panel and its diagnostics: features, split, shape, outliers and missingness.
 
 The panel pivots six outlook measures to one row per in-scope area and year. Each measure's cell
-takes the row with the latest LAST_UPDATE (ties: smallest value), computed for all six measures in
-one grouped aggregate over (area, year) by conditional maxima of (update time, -value).
+takes the row with the latest LAST_UPDATE (ties: smallest value): hash aggregates over (cell,
+release) and then (cell), so repeated copies collapse map-side before a shuffle, then one pivot
+aggregate per (area, year).
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.periods import is_year
 from panelcast.functions.values import parse_obs_value
 from panelcast.operators.coverage import missing_members, nonmembers
+from panelcast.operators.reshape import latest_smallest, pivot_mean
 from panelcast.operators.timeseries import complete_rows, lag_columns
 from panelcast.sources import sinks
 from panelcast.sources.tables import in_scope_areas, read_table
@@ -53,16 +55,12 @@ def annual_panel(spark: SparkSession, base_dir: str) -> DataFrame:
         parse_obs_value("OBS_VALUE").alias("value"),
         "LAST_UPDATE",
     ).filter(F.col("value").isNotNull())
-    order = F.struct(F.col("LAST_UPDATE").alias("ts"), (-F.col("value")).alias("neg"))
-    wide = rows.groupBy("country_code", "year").agg(
-        *[F.max(F.when(F.col("MEASURE") == code, order)).alias(name) for code, name in MEASURES.items()]
-    )
+    cells = latest_smallest(rows, ["country_code", "year", "MEASURE"], "LAST_UPDATE", "value")
+    wide = pivot_mean(cells, ["country_code", "year"], "MEASURE", "value", MEASURES)
     names = read_table(spark, base_dir, "areas").filter("in_scope").select(
         F.col("area_code").alias("country_code"), F.col("area_name").alias("country_name")
     )
-    return wide.join(names, "country_code").select(
-        "country_code", "country_name", "year", *[(-F.col(f"{v}.neg")).alias(v) for v in VARIABLES]
-    )
+    return wide.join(names, "country_code").select(*PANEL_COLUMNS)
 
 
 def annual_features(panel: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
 """Quality gates on the quarterly export before any pivot or lag: quarantine of unusable rows,
 repeated cells, revisions between releases and a cheap series count per area.
 
-Cells are the nine dimension columns including the period, so every grouping here has small
-groups even for the aggregate area that holds a tenth of all rows; the per-area series count uses
-a mergeable sketch so that area's rows are combined map-side instead of in one task.
+Every grouping is a hash aggregate with a map-side partial step, so a hot area or a cell sent
+many times over is reduced before the shuffle; the per-area series count uses a mergeable sketch
+so a hot area's rows are combined map-side instead of in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.periods import is_quarter
@@ -65,19 +65,15 @@ def duplicate_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 def cell_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far revised cells moved from first to latest release, per area and transaction.
 
-    Per cell the release times come from one window over the cell; one aggregate per cell gives
-    the mean value at the first and at the latest release.
+    Hash aggregates only: the mean per (cell, release), then per cell the number of releases and
+    the first and latest release means (``min_by``/``max_by``), then per area and transaction.
     """
     cells = _valid_cells(spark, base_dir).filter(F.col("value").isNotNull())
-    w = Window.partitionBy(*QNA_CELL)
-    marked = cells.select(
-        *QNA_CELL, "value", "LAST_UPDATE",
-        F.min("LAST_UPDATE").over(w).alias("_first"), F.max("LAST_UPDATE").over(w).alias("_last"),
-    )
-    per_cell = marked.groupBy(*QNA_CELL).agg(
-        F.count_distinct("LAST_UPDATE").alias("_n_releases"),
-        F.avg(F.when(F.col("LAST_UPDATE") == F.col("_first"), F.col("value"))).alias("_v_first"),
-        F.avg(F.when(F.col("LAST_UPDATE") == F.col("_last"), F.col("value"))).alias("_v_last"),
+    per_release = cells.groupBy(*QNA_CELL, "LAST_UPDATE").agg(F.avg("value").alias("_v"))
+    per_cell = per_release.groupBy(*QNA_CELL).agg(
+        F.count(F.lit(1)).alias("_n_releases"),
+        F.min_by("_v", "LAST_UPDATE").alias("_v_first"),
+        F.max_by("_v", "LAST_UPDATE").alias("_v_last"),
     ).filter(F.col("_n_releases") >= 2)
     rev = F.abs(F.col("_v_last") - F.col("_v_first"))
     return per_cell.groupBy("REF_AREA", "TRANSACTION").agg(

@@ -24,13 +24,14 @@ DEFAULT_ORIGINS = list(range(2010, 2019))
 def current_forecasts(forecasts: DataFrame) -> DataFrame:
     """Per (run, model, area, period) the latest submission (ties: largest forecast_id).
 
-    One aggregate of max(struct(created_at, forecast_id, ...)): resubmissions replace.
+    Two hash aggregates: per (key, submission time) the row with the largest id, then per key the
+    latest submission time; resubmitted copies collapse map-side before each shuffle.
     """
-    latest = F.max(
-        F.struct("created_at", "forecast_id", "horizon", "predicted", "actual")
-    ).alias("r")
-    return forecasts.groupBy(*FORECAST_KEY).agg(latest).select(
-        *FORECAST_KEY, "r.horizon", "r.predicted", "r.actual"
+    per_time = forecasts.groupBy(*FORECAST_KEY, "created_at").agg(
+        *[F.max_by(c, "forecast_id").alias(c) for c in ("horizon", "predicted", "actual")]
+    )
+    return per_time.groupBy(*FORECAST_KEY).agg(
+        *[F.max_by(c, "created_at").alias(c) for c in ("horizon", "predicted", "actual")]
     )
 
 

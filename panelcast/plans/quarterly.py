@@ -1,9 +1,10 @@
 """The quarterly area panel: levels, growth, indicators and published growth in one wide frame.
 
 Plan shape of ``quarterly_panel``: the three exports are filtered at the scan, read into one long
-stream (area, quarter, series, value), hash-partitioned once by area, pivoted by conditional means
-and windowed per area for growth. The pivot aggregate and the growth window both accept the
-area partitioning, so the big side shuffles once.
+stream (area, quarter, series, value) and pivoted by conditional means in one hash aggregate whose
+map-side partial step collapses repeated cells before the shuffle, so no area — however many rows
+it sends — lands whole in one task. Only the pivoted panel (one row per area and quarter) is then
+shuffled by area for the growth window.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def quarterly_panel(spark: SparkSession, base_dir: str) -> DataFrame:
         .unionByName(published_growth_long(spark, base_dir))
         .unionByName(key_indicators_long(spark, base_dir))
     )
-    long = keep_areas(long, in_scope_areas(spark, base_dir)).repartition("country_code")
+    long = keep_areas(long, in_scope_areas(spark, base_dir))
     wide = pivot_mean(long, KEY, "series", "value", series)
     has_level = F.col(LEVEL_COLUMNS[0]).isNotNull()
     for c in LEVEL_COLUMNS[1:]:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,19 +30,23 @@ VERSION_SCHEMA = "batch_id bigint, path string"
 
 
 def batch_state(rows: DataFrame) -> DataFrame:
-    """Per-cell partial state of a batch of export rows with a well-formed period."""
+    """Per-cell partial state of a batch of export rows with a well-formed period.
+
+    Hash aggregates per (cell, release) and then per cell: repeated copies of a cell are reduced
+    map-side, so a cell sent many times over never lands whole in one task.
+    """
     v = rows.filter(is_quarter("TIME_PERIOD")).select(
         *QNA_CELL, parse_obs_value("OBS_VALUE").alias("_v"), "LAST_UPDATE"
     )
-    valued_lu = F.when(F.col("_v").isNotNull(), F.col("LAST_UPDATE"))
-    w = Window.partitionBy(*QNA_CELL)
-    marked = v.withColumn("_lu", F.max(valued_lu).over(w))
-    at_latest = F.col("_v").isNotNull() & (F.col("LAST_UPDATE") == F.col("_lu"))
-    return marked.groupBy(*QNA_CELL).agg(
-        F.max("_lu").alias("_lu"),
-        F.sum(F.when(at_latest, F.col("_v"))).alias("_sum"),
-        F.count_if(at_latest).alias("_cnt"),
-        F.count(F.lit(1)).alias("_n"),
+    per_release = v.groupBy(*QNA_CELL, "LAST_UPDATE").agg(
+        F.sum("_v").alias("_s"), F.count("_v").alias("_c"), F.count(F.lit(1)).alias("_rows")
+    )
+    valued_lu = F.when(F.col("_c") > 0, F.col("LAST_UPDATE"))
+    return per_release.groupBy(*QNA_CELL).agg(
+        F.max(valued_lu).alias("_lu"),
+        F.max_by("_s", valued_lu).alias("_sum"),
+        F.coalesce(F.max_by("_c", valued_lu), F.lit(0)).cast("bigint").alias("_cnt"),
+        F.sum("_rows").cast("bigint").alias("_n"),
     )
 
 
