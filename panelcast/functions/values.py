@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 # fraction), optional exponent with optional sign. Checked on the trimmed text.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space stripped from both ends: space, tab, line feed, carriage return, form feed, vertical tab.
+_EDGE_SPACE = " \t\n\r\f\u000b"
 
 
 def parse_obs_value(text: Column | str) -> Column:
     """Parsed value of an OBS_VALUE text column: a double, or NULL when it is not a plain number.
 
-    Runs inside whole-stage codegen (regex match + cast); no Python per row.
+    Runs inside whole-stage codegen: a character trim, one regex match and a cast; no Python per
+    row. Callers should evaluate it once per row (project it, then filter on the result column
+    only after an aggregate) because a filter on it pushed below the projection evaluates it twice.
     """
     c = F.col(text) if isinstance(text, str) else text
-    trimmed = F.regexp_replace(c, _EDGE_SPACE, "")
+    trimmed = F.btrim(c, F.lit(_EDGE_SPACE))
     value = F.when(trimmed.rlike(PLAIN_NUMBER), trimmed.try_cast("double"))
     # Exponents beyond the double range overflow to infinity: such a cell is not a usable number.
     return F.when(F.abs(value) < F.lit(float("inf")), value)

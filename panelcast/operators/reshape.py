@@ -62,12 +62,15 @@ def pivot_mean(
     ``columns`` maps a series value to its output column name, in output order. Null values are
     dropped first, so a key whose cells are all null vanishes, as a mean pivot does.
     """
-    rows = long.filter(F.col(value_col).isNotNull() & F.col(series_col).isin(list(columns)))
+    rows = long.filter(F.col(series_col).isin(list(columns)))
     aggs = [
         F.avg(F.when(F.col(series_col) == F.lit(code), F.col(value_col))).alias(name)
         for code, name in columns.items()
     ]
-    return rows.groupBy(*keys).agg(*aggs)
+    # Keys without a value are dropped after the aggregate rather than by a row filter, which
+    # Catalyst would push below the value expression and so evaluate that expression twice.
+    wide = rows.groupBy(*keys).agg(*aggs, F.count(value_col).alias("_n_values"))
+    return wide.filter(F.col("_n_values") > 0).drop("_n_values")
 
 
 def latest_mean(df: DataFrame, keys: Sequence[str], ts_col: str, value_col: str) -> DataFrame:
