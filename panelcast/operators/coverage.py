@@ -28,8 +28,12 @@ def coverage_total(coverage: DataFrame, entity: str = "country_code") -> DataFra
 
 
 def missing_members(allow: DataFrame, present: DataFrame, key: str, out: str) -> DataFrame:
-    """Allow-listed codes (``area_code``) with no row in ``present`` (column ``key``)."""
-    have = present.select(F.col(key).alias("area_code"))
+    """Allow-listed codes (``area_code``) with no row in ``present`` (column ``key``).
+
+    The present codes are de-duplicated first (a map-side partial aggregate), so the anti join
+    sees one row per code however many rows a code has.
+    """
+    have = present.select(F.col(key).alias("area_code")).distinct()
     return allow.join(have, "area_code", "left_anti").select(F.col("area_code").alias(out))
 
 

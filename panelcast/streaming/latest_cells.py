@@ -7,9 +7,9 @@ commutative and associative, so any arrival order and any batching give the same
 row with an older release never replaces a newer value.
 
 Exactly once across restarts: the stream's checkpoint replays an unfinished batch with the same
-id and the same files; every table version is written to a new folder and becomes current only
-when its batch id is appended to the version log, and a batch already in the log is skipped. No
-folder is ever overwritten or removed.
+id and the same files; the year partitions a batch rewrites go to a new folder and become current
+only when the batch's rows are appended to the version log, and a batch already in the log is
+skipped. No folder is ever overwritten or removed.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from panelcast.functions.periods import is_quarter
 from panelcast.functions.values import parse_obs_value
@@ -26,7 +27,16 @@ from panelcast.plans.quarterly_sql import PARSED_VALUE
 from panelcast.sources.tables import QNA_CELL, SCHEMAS
 
 STATE_COLUMNS = ["_lu", "_sum", "_cnt", "_n"]
-VERSION_SCHEMA = "batch_id bigint, path string"
+VERSION_SCHEMA = "batch_id bigint, year int, path string"
+STATE_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in QNA_CELL]
+    + [
+        StructField("_lu", TimestampType()),
+        StructField("_sum", DoubleType()),
+        StructField("_cnt", LongType()),
+        StructField("_n", LongType()),
+    ]
+)
 
 
 def batch_state(rows: DataFrame) -> DataFrame:
@@ -80,7 +90,14 @@ def current_values(state: DataFrame) -> DataFrame:
 
 
 class CurrentValuesTable:
-    """A versioned state table under ``root``: ``versions`` log plus one folder per version."""
+    """The current-values state, partitioned by period year, with an append-only version log.
+
+    Each micro-batch rewrites only the year partitions it touches: the batch's state is merged
+    with the current files of those years and written, partitioned by year, to a new folder; one
+    append of (batch_id, year, path) rows to the log then makes the new partitions current. New
+    releases mostly concern recent periods, so a batch costs the size of a few years, not of the
+    whole table. Readers take, per year, the path with the largest batch id.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -95,27 +112,54 @@ class CurrentValuesTable:
                 return None
             raise
 
-    def latest(self) -> tuple[int, str] | None:
+    def current_paths(self) -> dict[int, str]:
+        """Year -> folder holding that year's current state (one small aggregate over the log)."""
         log = self._versions()
         if log is None:
+            return {}
+        rows = log.groupBy("year").agg(F.max_by("path", "batch_id").alias("path")).collect()
+        return {int(r["year"]): r["path"] for r in rows}
+
+    def last_batch(self) -> int | None:
+        log = self._versions()
+        return None if log is None else log.agg(F.max("batch_id")).first()[0]
+
+    def _read(self, paths: list[str]) -> DataFrame | None:
+        if not paths:
             return None
-        row = log.agg(F.max_by("path", "batch_id").alias("p"), F.max("batch_id").alias("b")).first()
-        return None if row is None or row["b"] is None else (int(row["b"]), row["p"])
+        return self.spark.read.schema(STATE_SCHEMA).parquet(*paths)
 
     def state(self) -> DataFrame | None:
-        last = self.latest()
-        return None if last is None else self.spark.read.parquet(last[1])
+        return self._read(list(self.current_paths().values()))
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        last = self.latest()
-        if last is not None and last[0] >= batch_id:
+        last = self.last_batch()
+        if last is not None and last >= batch_id:
+            return
+        update = batch_state(batch).withColumn("_year", F.substring("TIME_PERIOD", 1, 4).cast("int"))
+        update = update.persist()
+        touched = [int(r["_year"]) for r in update.select("_year").distinct().collect()]
+        if not touched:
+            update.unpersist()
             return
-        update = batch_state(batch)
-        merged = update if last is None else merge_states(self.spark.read.parquet(last[1]), update)
-        path = f"{self.root}/state/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(int(batch_id), path)], VERSION_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log)
+        current = self.current_paths()
+        old = self._read([current[y] for y in touched if y in current])
+        if old is not None:
+            old = old.withColumn("_year", F.substring("TIME_PERIOD", 1, 4).cast("int"))
+            merged = merge_states(old, update).withColumn(
+                "_year", F.substring("TIME_PERIOD", 1, 4).cast("int")
+            )
+        else:
+            merged = update
+        out = f"{self.root}/state/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        merged.select(*STATE_SCHEMA.fieldNames(), "_year").write.mode("errorifexists").partitionBy(
+            "_year"
+        ).parquet(out)
+        update.unpersist()
+        entries = [(int(batch_id), y, f"{out}/_year={y}") for y in touched]
+        self.spark.createDataFrame(entries, VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.log
+        )
 
 
 def start_latest_cells(

@@ -29,7 +29,7 @@ def test_stream_equals_batch_statement_for_any_order(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     q, table = start_latest_cells(spark, src, f"{root}/t", f"{root}/c", glob="*.parquet", files_per_batch=1)
     q.awaitTermination()
-    assert table.latest()[0] >= 4
+    assert table.last_batch() >= 4
     assert_same(current_values(table.state()), expected, QNA_CELL)
 
 
@@ -49,6 +49,19 @@ def test_restart_does_not_double_count(spark, odd_dir):
     q, table = start_latest_cells(spark, first, f"{root}/t", f"{root}/c", glob="*.parquet", files_per_batch=1)
     q.awaitTermination()
     # Replaying the same batch id is a no-op.
-    last_id = table.latest()[0]
+    last_id = table.last_batch()
     table.upsert(read_table(spark, odd_dir, "qna_obs"), last_id)
     assert_same(current_values(table.state()), expected, QNA_CELL)
+
+
+def test_batch_rewrites_only_touched_years(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    from panelcast.streaming.latest_cells import CurrentValuesTable
+
+    table = CurrentValuesTable(spark, root)
+    obs = read_table(spark, odd_dir, "qna_obs")
+    table.upsert(obs.filter(F.col("TIME_PERIOD").startswith("2001")), 0)
+    table.upsert(obs.filter(F.col("TIME_PERIOD").startswith("2002")), 1)
+    paths = table.current_paths()
+    assert set(paths) == {2001, 2002}
+    assert "v000000000000" in paths[2001] and "v000000000001" in paths[2002]
