@@ -27,17 +27,16 @@ def stacked_names(prefix: str = "cli") -> list[str]:
     return [f"{prefix}_q{q}_m{m}" for q in STACK_QUARTERS for m in STACK_MONTHS]
 
 
-def stack_monthly(
-    keys: DataFrame,
+def stacked_by_quarter(
     monthly: DataFrame,
     entity: str = "country_code",
-    period: str = "year_quarter",
     month: str = "year_month",
     value: str = "cli",
 ) -> DataFrame:
-    """Twelve stacked monthly values per (entity, quarter) of ``keys``; NULL where a month is absent.
+    """Twelve stacked monthly values per (entity, target quarter index ``_target``).
 
-    ``monthly`` must hold one row per (entity, month).
+    ``monthly`` must hold one row per (entity, month). Each monthly row serves four target
+    quarters; one grouped aggregate with twelve conditional columns collects them.
     """
     m = monthly.select(entity, month_index(month).alias("_mi"), F.col(value).alias("_v"))
     served = m.select(
@@ -47,8 +46,7 @@ def stack_monthly(
         F.explode(F.array(*[F.lit(q) for q in STACK_QUARTERS])).alias("_q"),
         "_v",
     ).select(entity, (F.col("_qi") + F.col("_q")).alias("_target"), "_q", "_m", "_v")
-    names = stacked_names(value)
-    by_target = served.groupBy(entity, "_target").agg(
+    return served.groupBy(entity, "_target").agg(
         *[
             F.max(F.when((F.col("_q") == q) & (F.col("_m") == mm), F.col("_v"))).alias(
                 f"{value}_q{q}_m{mm}"
@@ -57,8 +55,34 @@ def stack_monthly(
             for mm in STACK_MONTHS
         ]
     )
-    k = keys.select(entity, period).distinct().withColumn("_target", quarter_index(period))
-    return k.join(by_target, [entity, "_target"], "left").select(entity, period, *names)
+
+
+def attach_stacked(
+    rows: DataFrame,
+    monthly: DataFrame,
+    entity: str = "country_code",
+    period: str = "year_quarter",
+    month: str = "year_month",
+    value: str = "cli",
+) -> DataFrame:
+    """``rows`` with the twelve stacked monthly columns appended (NULL where a month is absent)."""
+    by_target = stacked_by_quarter(monthly, entity, month, value)
+    keyed = rows.withColumn("_target", quarter_index(period))
+    return keyed.join(by_target, [entity, "_target"], "left").drop("_target")
+
+
+def stack_monthly(
+    keys: DataFrame,
+    monthly: DataFrame,
+    entity: str = "country_code",
+    period: str = "year_quarter",
+    month: str = "year_month",
+    value: str = "cli",
+) -> DataFrame:
+    """Twelve stacked monthly values per distinct (entity, quarter) of ``keys``."""
+    k = keys.select(entity, period).distinct()
+    out = attach_stacked(k, monthly, entity, period, month, value)
+    return out.select(entity, period, *stacked_names(value))
 
 
 def release_lag_row(release_lags: DataFrame, indicators: Sequence[str]) -> DataFrame:

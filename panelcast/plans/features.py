@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.calendar import (
+    attach_stacked,
     mask_for_vintage,
     mask_for_vintages,
     release_dates,
@@ -90,9 +91,9 @@ def stacked_monthly(panel: DataFrame, monthly: DataFrame) -> DataFrame:
 def feature_matrix(panel: DataFrame, monthly: DataFrame) -> DataFrame:
     """Panel + target lags + indicator lags + stacked monthly values; rows with complete lags.
 
-    Lags are taken over the whole panel before any row is dropped. The lag window and the stack
-    join both key on the area, and the filter keeps rows whose '_lag' columns and gdp_accel are
-    non-null.
+    Lags are taken over the whole panel before any row is dropped; the filter keeps rows whose
+    '_lag' columns and gdp_accel are non-null, and the stacked monthly values are joined to the
+    kept rows on (area, quarter index) without a second pass over the panel.
     """
     w_cols = lag_columns("country_code", "year_quarter", [TARGET], LAGS, fmt="gdp_lag{k}") + lag_columns(
         "country_code", "year_quarter", MACRO_VARIABLES, LAGS
@@ -103,8 +104,7 @@ def feature_matrix(panel: DataFrame, monthly: DataFrame) -> DataFrame:
     lagged = lagged.select(*panel.columns, *TARGET_LAG_COLUMNS, *MACRO_LAG_COLUMNS)
     required = [c for c in lagged.columns if "_lag" in c or c == "gdp_accel"]
     kept = complete_rows(lagged, required)
-    stacked = stack_monthly(kept.select(*KEY), monthly)
-    return kept.join(stacked, KEY, "left").select(*lagged.columns, *CLI_COLUMNS)
+    return attach_stacked(kept, monthly).select(*lagged.columns, *CLI_COLUMNS)
 
 
 SPEC_A_COLUMNS = [*KEY, TARGET, *TARGET_LAG_COLUMNS, *MACRO_LAG_COLUMNS]
