@@ -188,6 +188,21 @@ def rolling_origin_backtest(
     )
 
 
+def backtest_accuracy(
+    spark: SparkSession, base_dir: str, origins: Sequence[int] = DEFAULT_ORIGINS
+) -> DataFrame:
+    """Accuracy of the rolling-origin backtest per origin year, plus one 'all' row over every origin.
+
+    Shows whether the autoregression's out-of-sample error drifts as the training window grows.
+    Both groupings come from one aggregate with grouping sets (a rollup over the origin).
+    """
+    bt = rolling_origin_backtest(spark, base_dir, origins).filter(F.col("pred").isNotNull())
+    agg = bt.rollup("origin").agg(*accuracy())
+    return agg.select(
+        F.coalesce(F.col("origin").cast("string"), F.lit("all")).alias("origin"), "n", "rmse", "mae", "r2"
+    )
+
+
 def scale_unit_std(spark: SparkSession, base_dir: str, cutoff: int = CUTOFF_YEAR) -> DataFrame:
     """Lag features divided by their training-years sample standard deviation (no centring)."""
     feats = annual_feature_frame(spark, base_dir)

@@ -137,3 +137,11 @@ SELECT cut, model, n, rmse, mae, r2,
        model = first(model) OVER (PARTITION BY cut ORDER BY rmse, model) AS is_best
 FROM m
 """
+
+BACKTEST_ACCURACY_SQL = f"""
+WITH b AS (SELECT * FROM ({ROLLING_ORIGIN_BACKTEST_SQL}) WHERE pred IS NOT NULL)
+SELECT coalesce(CAST(origin AS VARCHAR), 'all') AS origin, count(*) AS n, sqrt(avg(error * error)) AS rmse,
+       avg(abs(error)) AS mae,
+       CASE WHEN var_pop(actual) * count(*) <> 0 THEN 1 - sum(error * error) / (var_pop(actual) * count(*)) END AS r2
+FROM b GROUP BY ROLLUP (origin)
+"""

@@ -22,6 +22,7 @@ CASES = [
     ("scale_unit_std", P.scale_unit_std, S.SCALE_UNIT_STD_SQL, ["country_code", "year", "feature"]),
     ("rolling_origin_backtest", P.rolling_origin_backtest, S.ROLLING_ORIGIN_BACKTEST_SQL, ["origin", "country_code"]),
     ("ar1_robustness", P.ar1_robustness, S.AR1_ROBUSTNESS_SQL, ["cut", "model"]),
+    ("backtest_accuracy", P.backtest_accuracy, S.BACKTEST_ACCURACY_SQL, ["origin"]),
 ]
 
 
