@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.periods import is_quarter
-from panelcast.functions.values import parse_obs_value
+from panelcast.functions.periods import is_quarter, quarter_end
+from panelcast.functions.values import parse_obs_value, safe_ratio
 from panelcast.plans.quarterly_sql import PARSED_VALUE
 from panelcast.sources import sinks
 from panelcast.sources.tables import QNA_CELL, SCHEMAS, read_table
@@ -83,6 +83,47 @@ def cell_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def revision_by_vintage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far later releases move a cell from its first release, by the release's age.
+
+    Each release of a cell after its first is compared with the first release, in percent of the
+    first value, and grouped per transaction by whole years (of 365.25 days) between the end of
+    the cell's quarter and the release date. The profile shows how long figures keep moving after
+    publication, which is what a release calendar's lags and a vintage mask assume.
+
+    Hash aggregates build the mean per (cell, release) and the first release per cell; one join on
+    the cell key (null-safe, as dimension codes may be missing) pairs releases with their first.
+    That join is many releases to one first release per cell, so a cell sent very often is split by
+    the adaptive skew-join handling rather than kept in one task; no window sorts a cell's rows.
+    """
+    obs = read_table(spark, base_dir, "qna_obs").filter(
+        is_quarter("TIME_PERIOD") & F.col("LAST_UPDATE").isNotNull()
+    )
+    cells = obs.select(*QNA_CELL, parse_obs_value("OBS_VALUE").alias("value"), "LAST_UPDATE")
+    per_release = (
+        cells.groupBy(*QNA_CELL, "LAST_UPDATE")
+        .agg(F.avg("value").alias("_v"))
+        .filter(F.col("_v").isNotNull())
+    )
+    first = per_release.groupBy(*QNA_CELL).agg(
+        F.min_by("_v", "LAST_UPDATE").alias("_v_first"),
+        F.min("LAST_UPDATE").alias("_first_update"),
+    )
+    first = first.select(*[F.col(c).alias(f"_f_{c}") for c in QNA_CELL], "_v_first", "_first_update")
+    on = [per_release[c].eqNullSafe(first[f"_f_{c}"]) for c in QNA_CELL]
+    later = per_release.join(first, on).filter(F.col("LAST_UPDATE") > F.col("_first_update"))
+    pct = F.lit(100.0) * safe_ratio(F.col("_v") - F.col("_v_first"), F.abs(F.col("_v_first")))
+    days = F.datediff(F.to_date("LAST_UPDATE"), quarter_end("TIME_PERIOD"))
+    years = F.floor(days / F.lit(365.25)).cast("int")
+    return later.groupBy("TRANSACTION", years.alias("years_after_period")).agg(
+        F.count(F.lit(1)).alias("n_releases"),
+        F.count(pct).alias("n_with_pct"),
+        F.avg(pct).alias("mean_revision_pct"),
+        F.avg(F.abs(pct)).alias("mean_abs_revision_pct"),
+        F.max(F.abs(pct)).alias("max_abs_revision_pct"),
+    )
+
+
 def approx_series_count(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct series per area (HyperLogLog++, relative sd ``rsd``) and exact row count.
 
@@ -130,6 +171,29 @@ SELECT REF_AREA, TRANSACTION, count(*) AS n_revised, avg(abs(v_last - v_first))
 FROM c WHERE n_rel >= 2 GROUP BY 1, 2
 """
 
+REVISION_BY_VINTAGE_SQL = f"""
+WITH r AS (
+  SELECT {_CELL}, LAST_UPDATE, avg({PARSED_VALUE}) AS v FROM qna_obs
+  WHERE regexp_full_match(TIME_PERIOD, '[0-9]{{4}}-Q[1-4]') AND LAST_UPDATE IS NOT NULL
+  GROUP BY ALL HAVING avg({PARSED_VALUE}) IS NOT NULL
+), f AS (
+  SELECT {_CELL}, arg_min(v, LAST_UPDATE) AS v_first, min(LAST_UPDATE) AS first_update
+  FROM r GROUP BY ALL
+), l AS (
+  SELECT r.TRANSACTION, r.v, f.v_first,
+         CAST(floor(datediff('day',
+           last_day(make_date(CAST(substr(r.TIME_PERIOD, 1, 4) AS INT), CAST(substr(r.TIME_PERIOD, 7, 1) AS INT) * 3, 1)),
+           CAST(r.LAST_UPDATE AS DATE)) / 365.25) AS INT) AS years_after_period,
+         CASE WHEN f.v_first <> 0 THEN 100.0 * (r.v - f.v_first) / abs(f.v_first) END AS pct
+  FROM r JOIN f ON {" AND ".join(f"r.{c} IS NOT DISTINCT FROM f.{c}" for c in QNA_CELL)}
+  WHERE r.LAST_UPDATE > f.first_update
+)
+SELECT TRANSACTION, years_after_period, count(*) AS n_releases, count(pct) AS n_with_pct,
+       avg(pct) AS mean_revision_pct, avg(abs(pct)) AS mean_abs_revision_pct,
+       max(abs(pct)) AS max_abs_revision_pct
+FROM l GROUP BY 1, 2
+"""
+
 SERIES_COUNT_EXACT_SQL = f"""
 SELECT REF_AREA, count(DISTINCT ({", ".join(SERIES)})) AS n_series_exact, count(*) AS n_rows
 FROM qna_obs GROUP BY 1

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import coverage as cov
 from panelcast.operators import reconcile as rec
 from panelcast.plans import extract, features
+from panelcast.functions.periods import quarter_year
 from panelcast.plans.quarterly import quarterly_panel
 from panelcast.sources import sinks
 from panelcast.sources.tables import in_scope_areas, read_table
@@ -177,6 +178,29 @@ def quarterly_panel_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(paths["panel"])
 
 
+def write_panel_by_year(panel: DataFrame, path: str) -> str:
+    """Write a quarterly panel as one folder per calendar year (``year=YYYY``).
+
+    Readers that filter on ``year`` then list and open only the matching folders (partition
+    pruning), which keeps a query over a few recent years cheap however long the panel grows.
+    Each write task emits at most one file per year it holds; no extra shuffle is added, so a hot
+    year is never funnelled into one writer.
+    """
+    return sinks.write_parquet(panel.withColumn("year", quarter_year("year_quarter")), path, ["year"])
+
+
+def read_panel_years(spark: SparkSession, path: str, first_year: int, last_year: int) -> DataFrame:
+    """The rows of a year-partitioned panel from ``first_year`` to ``last_year`` inclusive."""
+    return spark.read.parquet(path).filter(F.col("year").between(first_year, last_year))
+
+
+def panel_by_year_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the quarterly panel, write it partitioned by year, return the whole written table."""
+    out = sinks.run_dir(spark, "panel-by-year")
+    path = write_panel_by_year(quarterly_panel(spark, base_dir), f"{out}/panel")
+    return spark.read.parquet(path)
+
+
 def build_features(spark: SparkSession, base_dir: str, out: str) -> dict[str, str]:
     """Quarterly job, then the feature matrix from the written panel and monthly tables."""
     paths = build_quarterly(spark, base_dir, out)

@@ -150,6 +150,10 @@ WINDOW w AS (PARTITION BY j.country_code ORDER BY j.year_quarter)
 
 _PANEL = f"({QUARTERLY_PANEL_SQL})"
 
+PANEL_BY_YEAR_SQL = f"""
+SELECT *, CAST(substr(year_quarter, 1, 4) AS INT) AS year FROM ({QUARTERLY_PANEL_SQL})
+"""
+
 TARGET_LAGS_SQL = f"""
 SELECT country_code, year_quarter, gdpv_qq_annualised,
        lag(gdpv_qq_annualised, 1) OVER w AS gdp_lag1, lag(gdpv_qq_annualised, 2) OVER w AS gdp_lag2,

@@ -11,6 +11,7 @@ CASES = [
     ("obs_quarantine", X.obs_quarantine, X.OBS_QUARANTINE_SQL, None),
     ("duplicate_cells", X.duplicate_cells, X.DUPLICATE_CELLS_SQL, X.QNA_CELL),
     ("cell_revisions", X.cell_revisions, X.CELL_REVISIONS_SQL, ["REF_AREA", "TRANSACTION"]),
+    ("revision_by_vintage", X.revision_by_vintage, X.REVISION_BY_VINTAGE_SQL, ["TRANSACTION", "years_after_period"]),
 ]
 
 

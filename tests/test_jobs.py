@@ -65,3 +65,17 @@ def test_quarantine_counts_table(spark, odd_dir):
     assert set(counts) <= {"good", "bad_period", "bad_value"}
     assert sum(counts.values()) == read_table(spark, odd_dir, "qna_obs").count()
     assert counts.get("bad_period", 0) + counts.get("bad_value", 0) == rows.count()
+
+
+def test_year_partitioned_panel_prunes_folders(spark, small_dir):
+    path = f"{sinks.run_dir(spark, 'panel-by-year-test')}/panel"
+    qj.write_panel_by_year(quarterly.quarterly_panel(spark, small_dir), path)
+    folders = sorted(d for d in os.listdir(sinks.local_path(path)) if d.startswith("year="))
+    assert folders and all(len(d) == len("year=2000") for d in folders)
+    picked = qj.read_panel_years(spark, path, 2010, 2012)
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "year#" in plan
+    years = {r["year"] for r in picked.select("year").distinct().collect()}
+    assert years <= {2010, 2011, 2012}
+    expected = quarterly.quarterly_panel(spark, small_dir).filter("year_quarter >= '2010' AND year_quarter < '2013'")
+    assert picked.count() == expected.count()

@@ -40,6 +40,7 @@ CASES = [
     ("vintage_mask_multi", qj.vintage_mask_multi, Q.VINTAGE_MASK_MULTI_SQL, ["vintage", "country_code", "year_quarter"]),
     ("realtime_gdp_lags", qj.realtime_gdp_lags, Q.REALTIME_GDP_LAGS_SQL, ["country_code", "year_quarter"]),
     ("reconcile_line", qj.reconcile_line, Q.RECONCILE_LINE_SQL, None),
+    ("panel_by_year_partitions", qj.panel_by_year_partitions, Q.PANEL_BY_YEAR_SQL, ["country_code", "year_quarter"]),
 ]
 
 
