@@ -41,3 +41,39 @@ def test_quarantine_partitions_the_input(spark, odd_dir):
     checked = X.reasons(read_table(spark, odd_dir, "qna_obs"))
     good = checked.filter("reason IS NULL").count()
     assert X.obs_quarantine(spark, odd_dir).count() + good == total
+
+
+def test_revision_profile_on_hand_made_releases(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    # Made-up releases. Cell 1 (ACTIVITY missing) is first sent at 100 in 2001 and twice in 2002
+    # at 110 and 130 (one release, mean 120), then at 90 in 2004. Cell 2 starts at zero, so its
+    # revision has no percentage. A row without LAST_UPDATE cannot be placed and is left out.
+    ts = dt.datetime
+    schema = (
+        "REF_AREA string, TIME_PERIOD string, FREQ string, TRANSACTION string, ACTIVITY string, "
+        "SECTOR string, PRICE_BASE string, ADJUSTMENT string, UNIT_MEASURE string, UNIT_MULT int, "
+        "OBS_VALUE string, OBS_STATUS string, LAST_UPDATE timestamp"
+    )
+    one = ("XAA", "2000-Q4", "Q", "B1GQ", None, "S1", "L", "Y", "XDC", 6)
+    two = ("XAA", "2000-Q4", "Q", "P6", "_T", "S1", "L", "Y", "XDC", 6)
+    rows = [
+        (*one, "100", None, ts(2001, 2, 1)),
+        (*one, "110", None, ts(2002, 2, 1)),
+        (*one, "1,30", None, ts(2002, 2, 1)),
+        (*one, "130", None, ts(2002, 2, 1)),
+        (*one, "90", None, ts(2004, 2, 1)),
+        (*one, "500", None, None),
+        (*two, "0", None, ts(2001, 2, 1)),
+        (*two, "5", None, ts(2001, 3, 1)),
+    ]
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(str(tmp_path), "qna_obs.parquet"))
+    got = {(r["TRANSACTION"], r["years_after_period"]): r for r in X.revision_by_vintage(spark, str(tmp_path)).collect()}
+    assert set(got) == {("B1GQ", 1), ("B1GQ", 3), ("P6", 0)}
+    assert got[("B1GQ", 1)]["n_releases"] == 1
+    assert got[("B1GQ", 1)]["mean_revision_pct"] == pytest.approx(20.0)
+    assert got[("B1GQ", 3)]["mean_abs_revision_pct"] == pytest.approx(10.0)
+    assert got[("B1GQ", 3)]["mean_revision_pct"] == pytest.approx(-10.0)
+    p6 = got[("P6", 0)]
+    assert p6["n_releases"] == 1 and p6["n_with_pct"] == 0 and p6["mean_revision_pct"] is None
