@@ -106,7 +106,8 @@ def encode_documents(
 ) -> DataFrame:
     """Ids of every document: doc_id, n_ids, ids and restored (decoding gives the text back).
 
-    A missing or empty text has no ids. ``dropout`` is the share of merges skipped; without any the ids are
+    A missing or empty text has no ids. A ``▁`` in a text, which the plain tokenizer would turn into a space,
+    is spelled in bytes. ``dropout`` is the share of merges skipped; without any the ids are
     those of the plain tokenizer. Only doc_id and text are read; repeated rows get equal ids.
     """
     encoded = docs.select("doc_id", encode_texts(seed, dropout, variants, tokenizers)("text").alias("e"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from panelcast.llm.pieces import Pieces, load_pieces, text_segments
+from panelcast.llm.pieces import SPACE, Pieces, load_pieces, text_segments
 from panelcast.sources.tables import read_table
 
 REMEMBERED = 1_000_000
@@ -55,7 +55,8 @@ class Counter(dict):
         return count[-1]
 
     def count(self, text: str | None) -> int:
-        return sum(map(self.__getitem__, text_segments(text or "")))
+        """Tokens of a text, in which the tokenizer takes its own sign for a space as one."""
+        return sum(map(self.__getitem__, text_segments((text or "").replace(SPACE, " "))))
 
 
 def count_tokens(tokenizers: str | None = None):

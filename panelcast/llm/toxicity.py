@@ -26,7 +26,7 @@ from panelcast.sources.tables import read_table
 HOMOGLYPHS = str.maketrans("аеорсухіјѕԁһкмтвнαεικνορτυχ", "aeopcyxijsdhkmtbhaeikvoptux")
 # Digits and signs written for letters.
 SUBSTITUTES = str.maketrans("013457@$", "oieastas")
-SUBSTITUTED = re.compile(r"(?<=[^\W\d_])[013457@$]+(?=[^\W\d_])|(?<![\w@$])[013457@$]+(?=[^\W\d_]{2})")
+SUBSTITUTED = re.compile(r"(?<=[^\W\d_])[013457@$]+(?=[^\W\d_])|(?<![\w@$])[013457@$]+(?=[^\W\d_][^\W_])")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 FOREIGN = re.compile("[Ͱ-ԯ]")
 
