@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-QUARTER_PATTERN = r"^[0-9]{4}-Q[1-4]$"
-MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
-YEAR_PATTERN = r"^[0-9]{4}$"
+# \z is the very end of a text; $ would also match before a final line feed.
+QUARTER_PATTERN = r"^[0-9]{4}-Q[1-4]\z"
+MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
+YEAR_PATTERN = r"^[0-9]{4}\z"
 
 
 def _c(c: Column | str) -> Column:
@@ -51,22 +52,12 @@ def quarter_index(c: Column | str) -> Column:
     return quarter_year(c) * 4 + quarter_number(c) - 1
 
 
-def quarter_label(idx: Column) -> Column:
-    """Inverse of quarter_index: 'YYYY-Qn'."""
-    return F.format_string("%04d-Q%d", F.floor(idx / 4).cast("int"), (idx % 4 + 1).cast("int"))
-
-
 def month_index(c: Column | str) -> Column:
     """year*12 + month - 1 of a 'YYYY-MM' text."""
     c = _c(c)
     return F.substring(c, 1, 4).try_cast("int") * 12 + F.substring(c, 6, 2).try_cast("int") - 1
 
 
-def month_label(idx: Column) -> Column:
-    """Inverse of month_index: 'YYYY-MM'."""
-    return F.format_string("%04d-%02d", F.floor(idx / 12).cast("int"), (idx % 12 + 1).cast("int"))
-
-
 def quarter_end(c: Column | str) -> Column:
     """Last calendar day of the quarter of a 'YYYY-Qn' text."""
     return F.last_day(F.make_date(quarter_year(c), quarter_number(c) * 3, F.lit(1)))

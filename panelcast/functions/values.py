@@ -32,6 +32,11 @@ def parse_obs_value(text: Column | str) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
+def finite(value: Column) -> Column:
+    """The value, or NULL where it is infinite or not a number."""
+    return F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
+
+
 def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, NULL when either side is NULL or den is zero (never raises, never infinite)."""
-    return F.when(den != 0, F.try_divide(num, den))
+    """num / den, NULL when either side is NULL, den is zero or the ratio overflows."""
+    return finite(F.when(den != 0, F.try_divide(num, den)))

@@ -53,8 +53,3 @@ def member_counts(allow: DataFrame, rows: DataFrame, key: str, count_name: str)
     return allow.join(counts, "area_code", "left").select(
         "area_code", (n > 0).alias("has_indicator"), n.alias(count_name)
     )
-
-
-def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys that occur more than once, with their row counts."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")).filter("n_rows > 1")

@@ -96,10 +96,3 @@ def latest_smallest(df: DataFrame, keys: Sequence[str], ts_col: str, value_col:
     return per_release.groupBy(*keys).agg(
         F.max_by("_v", ts_col).alias(value_col), F.max(ts_col).alias(ts_col)
     )
-
-
-def unpivot(
-    df: DataFrame, ids: Sequence[str], values: Sequence[str], var_name: str, value_name: str
-) -> DataFrame:
-    """Wide to long: one row per (ids, value column)."""
-    return df.unpivot(list(ids), list(values), var_name, value_name)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.periods import quarter_index
-from panelcast.functions.values import safe_ratio
+from panelcast.functions.values import finite, safe_ratio
 
 
 def entity_window(entity: str, period: str) -> Window:
@@ -22,14 +22,14 @@ def entity_window(entity: str, period: str) -> Window:
 
 
 def simple_growth(level: Column, prev: Column) -> Column:
-    """(L / L_prev - 1) * 100; NULL when either is NULL or the earlier level is zero."""
-    return (safe_ratio(level, prev) - 1) * 100
+    """(L / L_prev - 1) * 100; NULL when either is NULL, the earlier level is zero or the result overflows."""
+    return finite((safe_ratio(level, prev) - 1) * 100)
 
 
 def annualised_growth(level: Column, prev: Column) -> Column:
     """((L / L_prev)^4 - 1) * 100, same NULL rules."""
     r = safe_ratio(level, prev)
-    return (r * r * r * r - 1) * 100
+    return finite((r * r * r * r - 1) * 100)
 
 
 def growth_columns(

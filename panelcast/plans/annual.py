@@ -8,8 +8,6 @@ aggregate per (area, year).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,13 +79,14 @@ def annual_feature_frame(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def annual_panel_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whole annual job: panel written as CSV with a header, plus in-scope areas absent from it."""
+    """Whole annual job: panel written as CSV with a header, plus in-scope areas absent from the export."""
     out = sinks.run_dir(spark, "annual-panel")
     panel = annual_panel(spark, base_dir)
     sinks.write_parquet(panel, f"{out}/panel")
     written = spark.read.parquet(f"{out}/panel")
     sinks.write_csv(written, f"{out}/panel_csv")
-    absent = missing_members(in_scope_areas(spark, base_dir), written, "country_code", "country_code")
+    export = read_table(spark, base_dir, "annual_obs").select("REF_AREA")
+    absent = missing_members(in_scope_areas(spark, base_dir), export, "REF_AREA", "country_code")
     sinks.write_parquet(absent, f"{out}/absent_areas")
     return written
 
@@ -107,33 +106,33 @@ def annual_feature_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return feats
 
 
-def split_frame(features: DataFrame, cutoff: int = CUTOFF_YEAR) -> DataFrame:
-    """The features with a ``split`` column: 'train' before the cut-off year, 'test' after."""
-    return features.withColumn(
-        "split", F.when(F.col("year") < cutoff, F.lit("train")).otherwise(F.lit("test"))
-    )
-
-
-def split_summary(spark: SparkSession, features: DataFrame, cutoff: int = CUTOFF_YEAR) -> DataFrame:
-    labelled = split_frame(features, cutoff)
-    agg = labelled.groupBy("split").agg(
-        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("country_code").alias("n_areas"),
-    )
-    both = spark.createDataFrame([("train",), ("test",)], "split string")
-    return F.broadcast(both).join(agg, "split", "left").select(
-        "split", "first_year", "last_year",
-        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-        F.coalesce("n_areas", F.lit(0)).cast("bigint").alias("n_areas"),
+def write_split(features: DataFrame, out: str, cutoff: int = CUTOFF_YEAR) -> tuple[DataFrame, DataFrame]:
+    """Write the rows before the cut-off year and the rest as tables ``train`` and ``test``; read them back."""
+    spark = features.sparkSession
+    sinks.write_parquet(features, f"{out}/features")
+    written = spark.read.schema(features.schema).parquet(f"{out}/features")
+    sides = {"train": F.col("year") < cutoff, "test": F.col("year") >= cutoff}
+    for name, side in sides.items():
+        sinks.write_parquet(written.filter(side), f"{out}/{name}")
+    return tuple(spark.read.schema(features.schema).parquet(f"{out}/{name}") for name in sides)
+
+
+def split_summary(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Year range, rows and areas of either side; an empty side has a row too."""
+    first, second = (
+        side.agg(
+            F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+            F.count(F.lit(1)).alias("n_rows"), F.count_distinct("country_code").alias("n_areas"),
+        ).select(F.lit(name).alias("split"), "*")
+        for name, side in (("train", train), ("test", test))
     )
+    return first.unionByName(second)
 
 
 def temporal_split(spark: SparkSession, base_dir: str, cutoff: int = CUTOFF_YEAR) -> DataFrame:
     """Train/test split summary; the job writes the two sides as tables."""
     out = sinks.run_dir(spark, "temporal-split")
-    sinks.write_parquet(split_frame(annual_feature_frame(spark, base_dir), cutoff), f"{out}/split", ["split"])
-    labelled = spark.read.parquet(f"{out}/split")
-    return split_summary(spark, labelled.drop("split"), cutoff)
+    return split_summary(*write_split(annual_feature_frame(spark, base_dir), out, cutoff))
 
 
 def panel_shape(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -434,8 +433,3 @@ def complete_cases(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min(F.when(F.col("_complete"), F.col("year"))).alias("first_year"),
         F.max(F.when(F.col("_complete"), F.col("year"))).alias("last_year"),
     )
-
-
-def annual_feature_columns() -> Sequence[str]:
-    return list(FEATURE_COLUMNS)
-

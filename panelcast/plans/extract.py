@@ -82,8 +82,8 @@ def key_indicators_long(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _wide(long: DataFrame, columns: dict[str, str], spark: SparkSession, base_dir: str) -> DataFrame:
-    allow = in_scope_areas(spark, base_dir)
-    return pivot_mean(keep_areas(long, allow), KEY, "series", "value", columns)
+    wide = pivot_mean(long, KEY, "series", "value", columns)
+    return keep_areas(wide, in_scope_areas(spark, base_dir))
 
 
 def gdp_level_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,10 +131,10 @@ def monthly_indicator(spark: SparkSession, base_dir: str) -> DataFrame:
         parse_obs_value("OBS_VALUE").alias("cli"),
         "LAST_UPDATE",
     )
-    rows = keep_areas(rows.filter(F.col("cli").isNotNull()), in_scope_areas(spark, base_dir))
-    return latest_mean(rows, ["country_code", "year_month"], "LAST_UPDATE", "cli").select(
-        "country_code", "year_month", "cli"
+    cells = latest_mean(
+        rows.filter(F.col("cli").isNotNull()), ["country_code", "year_month"], "LAST_UPDATE", "cli"
     )
+    return keep_areas(cells, in_scope_areas(spark, base_dir)).select("country_code", "year_month", "cli")
 
 
 def obs_value_parse(spark: SparkSession, base_dir: str) -> DataFrame:

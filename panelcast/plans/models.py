@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.metrics import accuracy, with_cuts
-from panelcast.plans.annual import CUTOFF_YEAR, LAG_FEATURES, annual_feature_frame
+from panelcast.plans.annual import LAG_FEATURES, annual_feature_frame, write_split
 from panelcast.sources import sinks
 from panelcast.sources.tables import read_table
 
@@ -27,13 +27,6 @@ FEATURES = [INDEX, *LAG_FEATURES]
 SEED = 42
 
 
-def write_split(spark: SparkSession, base_dir: str, out: str, cutoff: int = CUTOFF_YEAR) -> tuple[DataFrame, DataFrame]:
-    feats = annual_feature_frame(spark, base_dir)
-    sinks.write_parquet(feats.filter(F.col("year") < cutoff), f"{out}/train")
-    sinks.write_parquet(feats.filter(F.col("year") >= cutoff), f"{out}/test")
-    return spark.read.parquet(f"{out}/train"), spark.read.parquet(f"{out}/test")
-
-
 def _prep_stages() -> list:
     return [
         StringIndexer(inputCol="country_code", outputCol=INDEX, handleInvalid="keep"),
@@ -63,13 +56,13 @@ def _predict(model: PipelineModel, test: DataFrame, name: str) -> DataFrame:
 
 def gbt_nowcast_train(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted trees (100 rounds, depth 4) on years before 2019; forecasts for the test years."""
-    train, test = write_split(spark, base_dir, sinks.run_dir(spark, "gbt-nowcast"))
+    train, test = write_split(annual_feature_frame(spark, base_dir), sinks.run_dir(spark, "gbt-nowcast"))
     return _predict(gbt_pipeline().fit(train), test, "gbt_pred")
 
 
 def rf_nowcast_train(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random forest (100 trees, depth 5) on years before 2019; forecasts for the test years."""
-    train, test = write_split(spark, base_dir, sinks.run_dir(spark, "rf-nowcast"))
+    train, test = write_split(annual_feature_frame(spark, base_dir), sinks.run_dir(spark, "rf-nowcast"))
     return _predict(rf_pipeline().fit(train), test, "rf_pred")
 
 
@@ -93,7 +86,7 @@ def cross_validate(spark: SparkSession, train: DataFrame) -> tuple[DataFrame, Pi
 
 
 def gbt_cv_grid(spark: SparkSession, base_dir: str) -> DataFrame:
-    train, _ = write_split(spark, base_dir, sinks.run_dir(spark, "gbt-cv"))
+    train, _ = write_split(annual_feature_frame(spark, base_dir), sinks.run_dir(spark, "gbt-cv"))
     scores, _ = cross_validate(spark, train)
     return scores
 
@@ -113,7 +106,7 @@ def importances(spark: SparkSession, base_dir: str, model: PipelineModel) -> Dat
 
 
 def gbt_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
-    train, _ = write_split(spark, base_dir, sinks.run_dir(spark, "gbt-importance"))
+    train, _ = write_split(annual_feature_frame(spark, base_dir), sinks.run_dir(spark, "gbt-importance"))
     return importances(spark, base_dir, gbt_pipeline().fit(train))
 
 
@@ -135,13 +128,13 @@ def ar1_fe_pipeline() -> Pipeline:
 
 
 def ar1_fe_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    train, test = write_split(spark, base_dir, sinks.run_dir(spark, "ar1-fe-model"))
+    train, test = write_split(annual_feature_frame(spark, base_dir), sinks.run_dir(spark, "ar1-fe-model"))
     return _predict(ar1_fe_pipeline().fit(train), test, "ar1_pred")
 
 
 def evaluation_document(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
     """One-row frame holding the nested metrics document (also written as JSON under ``out``)."""
-    train, test = write_split(spark, base_dir, out)
+    train, test = write_split(annual_feature_frame(spark, base_dir), out)
     gbt = gbt_pipeline().fit(train)
     rf = rf_pipeline().fit(train)
     ar1 = ar1_fe_pipeline().fit(train)

@@ -3,8 +3,8 @@
 Plan shape of ``quarterly_panel``: the three exports are filtered at the scan, read into one long
 stream (area, quarter, series, value) and pivoted by conditional means in one hash aggregate whose
 map-side partial step collapses repeated cells before the shuffle, so no area — however many rows
-it sends — lands whole in one task. Only the pivoted panel (one row per area and quarter) is then
-shuffled by area for the growth window.
+it sends — lands whole in one task. Only the pivoted panel (one row per area and quarter) then meets
+the allow-list of areas and is shuffled by area for the growth window.
 """
 
 from __future__ import annotations
@@ -64,8 +64,7 @@ def quarterly_panel(spark: SparkSession, base_dir: str) -> DataFrame:
         .unionByName(published_growth_long(spark, base_dir))
         .unionByName(key_indicators_long(spark, base_dir))
     )
-    long = keep_areas(long, in_scope_areas(spark, base_dir))
-    wide = pivot_mean(long, KEY, "series", "value", series)
+    wide = keep_areas(pivot_mean(long, KEY, "series", "value", series), in_scope_areas(spark, base_dir))
     has_level = F.col(LEVEL_COLUMNS[0]).isNotNull()
     for c in LEVEL_COLUMNS[1:]:
         has_level = has_level | F.col(c).isNotNull()

@@ -61,7 +61,7 @@ def vintage_mask_multi(
     spark: SparkSession, base_dir: str, vintages: list[date] | None = None
 ) -> DataFrame:
     lags = read_table(spark, base_dir, "release_lags")
-    vs = vintages or features.DEFAULT_VINTAGES
+    vs = features.DEFAULT_VINTAGES if vintages is None else vintages
     return features.vintage_views(spark, quarterly_panel(spark, base_dir), lags, vs)
 
 
@@ -197,8 +197,10 @@ def read_panel_years(spark: SparkSession, path: str, first_year: int, last_year:
 def panel_by_year_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the quarterly panel, write it partitioned by year, return the whole written table."""
     out = sinks.run_dir(spark, "panel-by-year")
-    path = write_panel_by_year(quarterly_panel(spark, base_dir), f"{out}/panel")
-    return spark.read.parquet(path)
+    panel = quarterly_panel(spark, base_dir)
+    path = write_panel_by_year(panel, f"{out}/panel")
+    # With the schema given, a panel without rows, and so without files, can be read too.
+    return spark.read.schema(panel.schema.add("year", "integer")).parquet(path)
 
 
 def build_features(spark: SparkSession, base_dir: str, out: str) -> dict[str, str]:

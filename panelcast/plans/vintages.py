@@ -67,9 +67,9 @@ def _releases(spark: SparkSession, base_dir: str) -> DataFrame:
         )
 
     both = rows(levels, F.lit("level")).unionByName(rows(growth, F.col("TRANSFORMATION")))
-    both = keep_areas(both, in_scope_areas(spark, base_dir))
     keys = ["country_code", "year_quarter", "series", "LAST_UPDATE"]
-    return both.groupBy(*keys).agg(F.avg("value").alias("value")).filter(F.col("value").isNotNull())
+    releases = both.groupBy(*keys).agg(F.avg("value").alias("value")).filter(F.col("value").isNotNull())
+    return keep_areas(releases, in_scope_areas(spark, base_dir))
 
 
 def vintage_panels(spark: SparkSession, base_dir: str, vintages: Sequence[date]) -> DataFrame:
@@ -108,7 +108,7 @@ def vintage_reconciliation(
 
     One row for every vintage and measure, also when nothing could be compared on that date.
     """
-    vintages = list(vintages or DEFAULT_VINTAGES)
+    vintages = sorted(set(DEFAULT_VINTAGES if vintages is None else vintages))
     panels = vintage_panels(spark, base_dir, vintages)
     pairs = F.array(
         *[

@@ -2,20 +2,20 @@
 
 Files of the export are read as a stream. Each micro-batch is reduced to one partial state per
 cell — latest release time among rows with a value, sum and count of values at that time, rows
-seen — and merged into the current-values table by a full outer join on the cell. The merge is
+seen — and appended to the current-values table. Readers merge a cell's states. The merge is
 commutative and associative, so any arrival order and any batching give the same table; a late
 row with an older release never replaces a newer value.
 
 Exactly once across restarts: the stream's checkpoint replays an unfinished batch with the same
-id and the same files; the year partitions a batch rewrites go to a new folder and become current
-only when the batch's rows are appended to the version log, and a batch already in the log is
-skipped. No folder is ever overwritten or removed.
+id and the same files, and a batch whose stream and id are in the table's log is skipped. No
+folder is ever overwritten or removed.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,10 +24,11 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from panelcast.functions.periods import is_quarter
 from panelcast.functions.values import parse_obs_value
 from panelcast.plans.quarterly_sql import PARSED_VALUE
-from panelcast.sources.tables import QNA_CELL, SCHEMAS
+from panelcast.sources import sinks
+from panelcast.sources.tables import QNA_CELL, SCHEMAS, table_path
 
 STATE_COLUMNS = ["_lu", "_sum", "_cnt", "_n"]
-VERSION_SCHEMA = "batch_id bigint, year int, path string"
+VERSION_SCHEMA = "generation int, stream string, batch_id bigint, path string"
 STATE_SCHEMA = StructType(
     [StructField(c, StringType()) for c in QNA_CELL]
     + [
@@ -60,22 +61,14 @@ def batch_state(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_states(current: DataFrame, update: DataFrame) -> DataFrame:
-    """Combine two per-cell states (either may lack a cell)."""
-    a = current.select(*QNA_CELL, *[F.col(c).alias(f"a{c}") for c in STATE_COLUMNS])
-    b = update.select(*QNA_CELL, *[F.col(c).alias(f"b{c}") for c in STATE_COLUMNS])
-    j = a.join(b, QNA_CELL, "full")
-    lu = F.greatest(F.col("a_lu"), F.col("b_lu"))
-
-    def part(side: str, col: str) -> F.Column:
-        return F.when(F.col(f"{side}_lu") == lu, F.col(f"{side}{col}")).otherwise(F.lit(0))
-
-    return j.select(
-        *QNA_CELL,
-        lu.alias("_lu"),
-        (part("a", "_sum") + part("b", "_sum")).alias("_sum"),
-        (part("a", "_cnt") + part("b", "_cnt")).cast("bigint").alias("_cnt"),
-        (F.coalesce("a_n", F.lit(0)) + F.coalesce("b_n", F.lit(0))).cast("bigint").alias("_n"),
+def merged_states(states: DataFrame) -> DataFrame:
+    """One state per cell from any number of partial ones, in any order."""
+    per_release = states.groupBy(*QNA_CELL, "_lu").agg(*[F.sum(c).alias(c) for c in STATE_COLUMNS[1:]])
+    return per_release.groupBy(*QNA_CELL).agg(
+        F.max("_lu").alias("_lu"),
+        F.max_by("_sum", "_lu").alias("_sum"),
+        F.coalesce(F.max_by("_cnt", "_lu"), F.lit(0)).alias("_cnt"),
+        F.sum("_n").alias("_n"),
     )
 
 
@@ -90,13 +83,10 @@ def current_values(state: DataFrame) -> DataFrame:
 
 
 class CurrentValuesTable:
-    """The current-values state, partitioned by period year, with an append-only version log.
+    """The current-values state as appended changes: every batch writes the cells it changed, and no others.
 
-    Each micro-batch rewrites only the year partitions it touches: the batch's state is merged
-    with the current files of those years and written, partitioned by year, to a new folder; one
-    append of (batch_id, year, path) rows to the log then makes the new partitions current. New
-    releases mostly concern recent periods, so a batch costs the size of a few years, not of the
-    whole table. Readers take, per year, the path with the largest batch id.
+    A batch's changes go to a new folder; one row of (generation, stream, batch_id, path) in the log makes
+    them visible. ``compact`` starts a new generation with a single folder, so that readers open few files.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -104,95 +94,92 @@ class CurrentValuesTable:
         self.root = root.rstrip("/")
         self.log = f"{self.root}/versions"
 
-    def _versions(self) -> DataFrame | None:
+    def _entries(self) -> list:
+        """Log rows of the latest generation: one for each batch since the last compaction."""
         try:
-            return self.spark.read.schema(VERSION_SCHEMA).parquet(self.log)
-        except Exception as exc:  # the log does not exist before the first batch
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
-    def current_paths(self) -> dict[int, str]:
-        """Year -> folder holding that year's current state (one small aggregate over the log)."""
-        log = self._versions()
-        if log is None:
-            return {}
-        rows = log.groupBy("year").agg(F.max_by("path", "batch_id").alias("path")).collect()
-        return {int(r["year"]): r["path"] for r in rows}
-
-    def last_batch(self) -> int | None:
-        log = self._versions()
-        return None if log is None else log.agg(F.max("batch_id")).first()[0]
-
-    def _read(self, paths: list[str]) -> DataFrame | None:
+            log = self.spark.read.schema(VERSION_SCHEMA).parquet(self.log)
+        except AnalysisException as exc:  # the log does not exist before the first batch
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        latest = log.agg(F.max("generation")).first()[0]
+        return log.filter(F.col("generation") == latest).collect() if latest is not None else []
+
+    def _write(self, state: DataFrame, generation: int, batches: dict[str, int]) -> None:
+        path = f"{self.root}/changes/{uuid.uuid4().hex}"
+        state.select(*STATE_SCHEMA.fieldNames()).write.parquet(path)
+        rows = [(generation, stream, batch_id, path) for stream, batch_id in batches.items()]
+        self.spark.createDataFrame(rows, VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
+
+    def last_batches(self) -> dict[str, int]:
+        """The last batch taken in from each stream."""
+        last: dict[str, int] = {}
+        for entry in self._entries():
+            last[entry["stream"]] = max(entry["batch_id"], last.get(entry["stream"], -1))
+        return last
+
+    def changes(self) -> DataFrame:
+        """All appended states; a cell may have several."""
+        paths = sorted({entry["path"] for entry in self._entries()})
         if not paths:
-            return None
+            return self.spark.createDataFrame([], STATE_SCHEMA)
         return self.spark.read.schema(STATE_SCHEMA).parquet(*paths)
 
-    def state(self) -> DataFrame | None:
-        return self._read(list(self.current_paths().values()))
+    def state(self) -> DataFrame:
+        return merged_states(self.changes())
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        last = self.last_batch()
-        if last is not None and last >= batch_id:
-            return
-        update = batch_state(batch).withColumn("_year", F.substring("TIME_PERIOD", 1, 4).cast("int"))
-        update = update.persist()
-        touched = [int(r["_year"]) for r in update.select("_year").distinct().collect()]
-        if not touched:
-            update.unpersist()
+    def upsert(self, batch: DataFrame, batch_id: int, stream: str) -> None:
+        """Take in one batch of a stream; a batch that was taken in before changes nothing."""
+        entries = self._entries()
+        if any(entry["stream"] == stream and entry["batch_id"] >= batch_id for entry in entries):
             return
-        current = self.current_paths()
-        old = self._read([current[y] for y in touched if y in current])
-        if old is not None:
-            old = old.withColumn("_year", F.substring("TIME_PERIOD", 1, 4).cast("int"))
-            merged = merge_states(old, update).withColumn(
-                "_year", F.substring("TIME_PERIOD", 1, 4).cast("int")
-            )
-        else:
-            merged = update
-        out = f"{self.root}/state/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        merged.select(*STATE_SCHEMA.fieldNames(), "_year").write.mode("errorifexists").partitionBy(
-            "_year"
-        ).parquet(out)
-        update.unpersist()
-        entries = [(int(batch_id), y, f"{out}/_year={y}") for y in touched]
-        self.spark.createDataFrame(entries, VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.log
-        )
+        generation = entries[0]["generation"] if entries else 0
+        self._write(batch_state(batch), generation, {stream: batch_id})
+
+    def compact(self) -> None:
+        """Rewrite the table with one state per cell. No stream may write to it meanwhile."""
+        entries = self._entries()
+        if entries:
+            self._write(self.state(), entries[0]["generation"] + 1, self.last_batches())
 
 
 def start_latest_cells(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     table_root: str,
     checkpoint: str,
-    glob: str = "qna_obs*.parquet",
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> tuple[StreamingQuery, CurrentValuesTable]:
-    """Start the stream from ``source_dir`` (files matching ``glob``) into the table at ``table_root``."""
-    reader = spark.readStream.schema(SCHEMAS["qna_obs"]).option("pathGlobFilter", glob)
+    """Start the stream from ``source``, one Parquet file or a folder of them, into the table at ``table_root``.
+
+    Several streams, each with a checkpoint of its own, may feed one table one after another.
+    """
+    reader = spark.readStream.schema(SCHEMAS["qna_obs"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = reader.parquet(source_dir)
+    # A plain path must be a folder; a pattern, even one that fits a single name, may match a file too.
+    source = source.rstrip("/")
+    rows = reader.parquet(f"{source[:-1]}[{source[-1]}]")
     table = CurrentValuesTable(spark, table_root)
-    writer = rows.writeStream.foreachBatch(table.upsert).option("checkpointLocation", checkpoint)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        table.upsert(batch, batch_id, stream)
+
+    writer = rows.writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start(), table
 
 
 def latest_cell_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the stream over the export in ``base_dir`` until caught up; return the current values."""
-    from panelcast.sources import sinks
-
     root = sinks.run_dir(spark, "latest-cells")
-    query, table = start_latest_cells(spark, base_dir, f"{root}/table", f"{root}/checkpoint")
+    query, table = start_latest_cells(
+        spark, table_path(base_dir, "qna_obs"), f"{root}/table", f"{root}/checkpoint"
+    )
     query.awaitTermination()
-    state = table.state()
-    if state is None:
-        return current_values(batch_state(spark.createDataFrame([], SCHEMAS["qna_obs"])))
-    return current_values(state)
+    return current_values(table.state())
 
 
 # What the current-values table holds once every row has arrived (DuckDB dialect).

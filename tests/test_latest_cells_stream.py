@@ -9,7 +9,13 @@ import tempfile
 from pyspark.sql import functions as F
 
 from panelcast.sources.tables import QNA_CELL, read_table
-from panelcast.streaming.latest_cells import LATEST_CELLS_SQL, current_values, start_latest_cells
+from panelcast.streaming.latest_cells import (
+    LATEST_CELLS_SQL,
+    CurrentValuesTable,
+    current_values,
+    latest_cell_stream,
+    start_latest_cells,
+)
 from tests.helpers import assert_same, sql_frame
 
 
@@ -27,9 +33,9 @@ def test_stream_equals_batch_statement_for_any_order(spark, odd_dir):
     expected = sql_frame(odd_dir, LATEST_CELLS_SQL)
     src = _split_source(spark, odd_dir, 5, seed=7)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    q, table = start_latest_cells(spark, src, f"{root}/t", f"{root}/c", glob="*.parquet", files_per_batch=1)
+    q, table = start_latest_cells(spark, src, f"{root}/t", f"{root}/c", files_per_batch=1)
     q.awaitTermination()
-    assert table.last_batch() >= 4
+    assert max(table.last_batches().values()) >= 4
     assert_same(current_values(table.state()), expected, QNA_CELL)
 
 
@@ -42,26 +48,53 @@ def test_restart_does_not_double_count(spark, odd_dir):
     first = tempfile.mkdtemp(prefix="run-src1-", dir="/tmp")
     for f in files[:2]:
         os.symlink(os.path.join(src, f), os.path.join(first, f))
-    q, _ = start_latest_cells(spark, first, f"{root}/t", f"{root}/c", glob="*.parquet", files_per_batch=1)
+    q, _ = start_latest_cells(spark, first, f"{root}/t", f"{root}/c", files_per_batch=1)
     q.awaitTermination()
     for f in files[2:]:
         os.symlink(os.path.join(src, f), os.path.join(first, f))
-    q, table = start_latest_cells(spark, first, f"{root}/t", f"{root}/c", glob="*.parquet", files_per_batch=1)
+    q, table = start_latest_cells(spark, first, f"{root}/t", f"{root}/c", files_per_batch=1)
     q.awaitTermination()
     # Replaying the same batch id is a no-op.
-    last_id = table.last_batch()
-    table.upsert(read_table(spark, odd_dir, "qna_obs"), last_id)
+    ((stream, last_id),) = table.last_batches().items()
+    table.upsert(read_table(spark, odd_dir, "qna_obs"), last_id, stream)
     assert_same(current_values(table.state()), expected, QNA_CELL)
 
 
-def test_batch_rewrites_only_touched_years(spark, odd_dir):
+def test_file_and_folder_give_the_same_cells(spark, odd_dir):
+    expected = sql_frame(odd_dir, LATEST_CELLS_SQL)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    read_table(spark, odd_dir, "qna_obs").repartition(3).write.parquet(f"{folder}/qna_obs.parquet")
+    assert len(expected) > 0
+    assert_same(latest_cell_stream(spark, odd_dir), expected, QNA_CELL)
+    assert_same(latest_cell_stream(spark, folder), expected, QNA_CELL)
+
+
+def test_second_source_with_its_own_checkpoint_adds_its_rows(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    from panelcast.streaming.latest_cells import CurrentValuesTable
+    obs = read_table(spark, odd_dir, "qna_obs")
+    early = F.coalesce(F.col("TIME_PERIOD") < "2005", F.lit(True))
+    for name, rows in (("a", obs.filter(early)), ("b", obs.filter(~early))):
+        rows.write.parquet(f"{root}/{name}")
+        query, table = start_latest_cells(spark, f"{root}/{name}", f"{root}/t", f"{root}/c-{name}")
+        query.awaitTermination()
+    assert len(table.last_batches()) == 2
+    assert_same(current_values(table.state()), sql_frame(odd_dir, LATEST_CELLS_SQL), QNA_CELL)
+
 
-    table = CurrentValuesTable(spark, root)
+def test_batch_writes_only_changed_cells_and_compaction_keeps_the_result(spark, odd_dir):
+    table = CurrentValuesTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     obs = read_table(spark, odd_dir, "qna_obs")
-    table.upsert(obs.filter(F.col("TIME_PERIOD").startswith("2001")), 0)
-    table.upsert(obs.filter(F.col("TIME_PERIOD").startswith("2002")), 1)
-    paths = table.current_paths()
-    assert set(paths) == {2001, 2002}
-    assert "v000000000000" in paths[2001] and "v000000000001" in paths[2002]
+    table.upsert(obs, 0, "s")
+    cells = table.changes().count()
+    # Made-up revisions of one cell in each of three years.
+    revised = current_values(table.state()).filter("TIME_PERIOD LIKE '%-Q1'").dropDuplicates(["TIME_PERIOD"]).limit(3)
+    revised = revised.select(*QNA_CELL, F.lit("7").alias("OBS_VALUE"), F.lit("2099-01-01").cast("timestamp").alias("LAST_UPDATE"))
+    revised = spark.createDataFrame(revised.collect(), revised.schema)
+    table.upsert(revised, 1, "s")
+    assert table.changes().count() == cells + 3
+    before = {tuple(r) for r in current_values(table.state()).collect()}
+    assert sum(r[len(QNA_CELL)] == 7.0 and r[len(QNA_CELL) + 1].year == 2099 for r in before) == 3
+    table.compact()
+    assert {tuple(r) for r in current_values(table.changes()).collect()} == before
+    table.upsert(revised, 1, "s")
+    assert {tuple(r) for r in current_values(table.state()).collect()} == before
