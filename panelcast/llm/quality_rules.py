@@ -25,6 +25,9 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
+# The list of strict hosts is sent to every executor up to this size.
+BROADCAST_BYTES = 32 << 20
+
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -128,11 +131,15 @@ def _judged(docs: DataFrame, limits: HostLimits) -> DataFrame:
             F.count_if(base_failed(F.col("m")) | mild_failed(F.col("m"), limits)).alias("failed"),
         )
     )
+    strict = strict_hosts(failures, limits.host_failure_rate)
+    size = strict.agg(F.sum(F.octet_length("host") + 16)).first()[0] or 0
+    if size <= BROADCAST_BYTES:  # else a shuffle join, in which Spark splits the documents of large hosts
+        strict = F.broadcast(strict)
     m = F.col("m")
     kept = ~base_failed(m) & ~(F.col("strict").isNotNull() & mild_failed(m, limits))
     return (
         docs.select(F.struct(*docs.columns).alias("doc"), host.alias("host"), text_measures("text").alias("m"))
-        .join(strict_hosts(failures, limits.host_failure_rate), "host", "left")
+        .join(strict, "host", "left")
         .select("doc", F.struct("m.*", base_failed(m).alias("base_failed"), kept.alias("kept")).alias("quality"))
     )
 

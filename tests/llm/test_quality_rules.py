@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pytest
+
+from panelcast.llm import quality_rules
 from panelcast.llm.quality_rules import judge_documents, keep_good_documents
 from tests.llm.documents import ODD_TEXTS, by_id, frame, prose
 
@@ -38,7 +41,9 @@ def test_measures(spark):
         assert not (r.base_failed and r.kept)
 
 
-def test_doubtful_documents_go_only_from_bad_hosts(spark):
+@pytest.mark.parametrize("broadcast_bytes", [quality_rules.BROADCAST_BYTES, 0])
+def test_doubtful_documents_go_only_from_bad_hosts(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(quality_rules, "BROADCAST_BYTES", broadcast_bytes)
     doubtful = " ".join(f"{w} ||" for w in prose(9, 60).split())
     texts = [doubtful] * 60 + [prose(1, 50)] + [prose(i, 50) for i in range(60)] + [doubtful]
     docs = frame(spark, texts, ["bad.example"] * 61 + ["good.example"] * 61)
