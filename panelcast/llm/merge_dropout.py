@@ -9,6 +9,7 @@ variety between texts, and lets a worker remember the words it has seen.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField,
 from panelcast.llm.pieces import Pieces, load_pieces, text_segments
 from panelcast.sources.tables import read_table
 
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 
 
 def merge_segment(segment: str, pieces: Pieces, key: int = 0, dropout: float = 0.0) -> list[int]:
@@ -87,12 +88,18 @@ def decode(ids: np.ndarray, pieces: Pieces) -> str:
     return b"".join(map(pieces.spelled.__getitem__, ids.tolist()))[1:].decode("utf-8", "surrogatepass")
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizers: str | None, seed: int, dropout: float, variants: int) -> Encoder:
+    """The encoder of this worker, so that each task profits from the words of those before it."""
+    return Encoder(load_pieces(tokenizers), seed, dropout, variants)
+
+
 def encode_texts(seed: int, dropout: float, variants: int, tokenizers: str | None):
     """Column function: ids of a text column, and whether decoding them gives the text back."""
 
     @F.pandas_udf(StructType([StructField("ids", ArrayType(IntegerType())), StructField("restored", BooleanType())]))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(load_pieces(tokenizers), seed, dropout, variants)
+        encoder = shared_encoder(tokenizers, seed, dropout, variants)
         for texts in batches:
             ids = [encoder.encode(t or "") for t in texts]
             restored = [decode(i, encoder.pieces) == (t or "") for i, t in zip(ids, texts)]
