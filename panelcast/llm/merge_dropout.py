@@ -3,7 +3,7 @@
 Pieces are merged in the order of their scores from an agenda. Seeded dropout skips a merge by a keyed hash,
 so one text has different segmentations under different seeds, yet each can be computed again at any time.
 A word has at most ``variants`` segmentations under one seed; the text decides which it gets. That keeps
-variety between texts, and lets a worker remember the words it has seen.
+variety between texts, while the repeated words of a batch of texts are merged once.
 """
 
 from __future__ import annotations
@@ -14,23 +14,37 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from panelcast.llm.pieces import Pieces, load_pieces, text_segments
 from panelcast.sources.tables import read_table
 
-REMEMBERED = 500_000
+SHORT = 32  # characters of a word that is merged side by side with others
+BLOCK = 8192  # words merged side by side
+BATCH_CHARS = 8_000_000  # characters whose words are held at a time, unless one text is longer
+UNUSED = np.int32(2**31 - 1)
+WORD_64 = 2**64 - 1
+
+
+def skipped(word, left, merged, dropout: float):
+    """Whether a merge is skipped, from the word's keyed hash, the place and the id of the merged piece.
+
+    Takes Python integers or unsigned 64-bit arrays.
+    """
+    mixed = (word ^ (left << 32 | merged)) * 0x9E3779B97F4A7C15 & WORD_64
+    mixed = (mixed ^ mixed >> 32) * 0xD6E8FEB86659FD93 & WORD_64
+    return (mixed ^ mixed >> 32) >> 11 < dropout * 2**53
 
 
 def merge_segment(segment: str, pieces: Pieces, key: int = 0, dropout: float = 0.0) -> list[int]:
-    """Ids of one segment. Of two merges with equal scores the left one goes first."""
+    """Ids of one segment of any length. Of two merges with equal scores the left one goes first."""
     parts: list[str | None] = list(segment)
     after = list(range(1, len(parts) + 1))
     before = list(range(-1, len(parts) - 1))
-    scores, limit = pieces.scores, int(dropout * 2**64)
+    scores, word = pieces.scores, xxhash.xxh64_intdigest(segment, key)
     agenda = [
         (-scores[pair], i, pair) for i, pair in enumerate(map(str.__add__, segment, segment[1:])) if pair in scores
     ]
@@ -42,7 +56,7 @@ def merge_segment(segment: str, pieces: Pieces, key: int = 0, dropout: float = 0
         right = after[left]
         if right >= len(parts) or parts[left] + parts[right] != merged:
             continue
-        if limit and xxhash.xxh64_intdigest(f"{left} {merged} {segment}", key) < limit:
+        if skipped(word, left, pieces.ids[merged], dropout):
             continue
         parts[left], parts[right] = merged, None
         after[left] = right = after[right]
@@ -61,26 +75,124 @@ def merge_segment(segment: str, pieces: Pieces, key: int = 0, dropout: float = 0
     return ids
 
 
+class Merges:
+    """All merges of a vocabulary as arrays, to merge many short words side by side.
+
+    ``pairs`` holds the pairs of ids that merge, sorted; ``made`` the merged ids; ``turns`` their places in the
+    order of scores. ``letters`` gives the id of a character, or -1.
+    """
+
+    def __init__(self, pieces: Pieces):
+        self.pieces = pieces
+        self.letters = np.full(0x110000, -1, np.int64)
+        order = {score: turn for turn, score in enumerate(sorted(set(pieces.scores.values()), reverse=True))}
+        found = []
+        for piece, i in pieces.ids.items():
+            if len(piece) == 1:
+                self.letters[ord(piece)] = i
+            for cut in range(1, len(piece)):
+                if (a := pieces.ids.get(piece[:cut])) is not None and (b := pieces.ids.get(piece[cut:])) is not None:
+                    found.append((a << 32 | b, i, order[pieces.scores[piece]]))
+        self.pairs, self.made, turns = np.array(sorted([*found, (2**63 - 1, 0, 0)]), np.int64).T.copy()
+        self.turns = (turns * SHORT).astype(np.int32)
+
+    def candidates(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Agenda entry (turn, then place) and merged id of each pair; UNUSED where it doesn't merge."""
+        pair = left << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        entry = np.where((self.pairs[at] == pair) & (right >= 0), self.turns[at] + place, UNUSED)
+        return entry.astype(np.int32), self.made[at]
+
+    def merge(self, words: list[str], key: int, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of at most SHORT known characters, end to end, and the number of ids of each.
+
+        The words are the columns of the arrays. Each turn takes the best entry of every word's agenda.
+        """
+        n, lengths = len(words), np.fromiter(map(len, words), np.int64, len(words))
+        width = int(lengths.max())
+        filled = np.arange(width)[:, None] < lengths
+        parts = np.full((width + 1, n), -1, np.int64)  # the last row stands for the places outside the words
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        parts[:-1].T[filled.T] = self.letters[letters]
+        places = np.arange((width + 1) * n).reshape(width + 1, n)
+        after, before = np.roll(places, -1, 0).ravel(), np.roll(places, 1, 0).ravel()
+        agenda, made = np.full((width + 1, n), UNUSED, np.int32), np.zeros((width + 1, n), np.int64)
+        agenda[:-1], made[:-1] = self.candidates(parts[:-1], parts[1:], np.arange(width)[:, None])
+        hashes = np.array([xxhash.xxh64_intdigest(w, key) for w in words], np.uint64)
+        flat, entries, merged = parts.ravel(), agenda.ravel(), made.ravel()
+        while True:
+            best = agenda.min(0)
+            word = np.flatnonzero(best != UNUSED)
+            if not len(word):
+                break
+            place = best[word].astype(np.int64) % SHORT
+            left = place * n + word
+            entries[left] = UNUSED
+            if dropout:
+                skip = skipped(hashes[word], place.astype(np.uint64), merged[left].astype(np.uint64), dropout)
+                left = left[~skip]
+            right = after[left]
+            piece, end, first = merged[left], after[right], before[left]
+            flat[left], flat[right], entries[right] = piece, -1, UNUSED
+            after[left], before[end] = end, left
+            entries[left], merged[left] = self.candidates(piece, flat[end], left // n)
+            entries[first], merged[first] = self.candidates(flat[first], piece, first // n)
+        rest = parts[:-1].T
+        kept = rest >= 0
+        return rest[kept].astype(np.int32), kept.sum(1)
+
+
 class Encoder:
-    """Encodes texts under one seed and remembers the segments it has seen, up to a fixed number."""
+    """Encodes texts under one seed."""
 
     def __init__(self, pieces: Pieces, seed: int = 0, dropout: float = 0.1, variants: int = 4):
         self.pieces, self.seed, self.dropout, self.variants = pieces, seed, dropout, variants
-        self.known: list[dict[str, bytes]] = [{} for _ in range(variants)]
+        self.merges = Merges(pieces)
+        self.known = frozenset(p for p in pieces.ids if len(p) == 1)
+
+    def encode_words(self, words: np.ndarray, key: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of different segments, end to end, and where each one's ids start (and the last ones end)."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        plain = np.fromiter(map(self.known.issuperset, words), bool, len(words)) & (lengths <= SHORT)
+        order = np.concatenate([np.flatnonzero(plain)[np.argsort(lengths[plain], kind="stable")], np.flatnonzero(~plain)])
+        ids, counts = [], []
+        for start in range(0, int(plain.sum()), BLOCK):
+            block = order[start : min(start + BLOCK, int(plain.sum()))]
+            found, number = self.merges.merge(words[block].tolist(), key, self.dropout)
+            ids.append(found)
+            counts.append(number)
+        for word in words[~plain]:
+            found = [i for p in self.pieces.parts(word) for i in merge_segment(p, self.pieces, key, self.dropout)]
+            ids.append(np.array(found, np.int32))
+            counts.append([len(found)])
+        sizes, starts = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        sizes[order] = np.concatenate(counts)
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+        return np.concatenate(ids), starts, sizes
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text."""
+        found: list[np.ndarray] = [np.zeros(0, np.int32)] * len(texts)
+        hashes = [xxhash.xxh64_intdigest(t.encode("utf-8", "surrogatepass"), self.seed) for t in texts]
+        frame = pd.DataFrame({"variant": [h % self.variants if self.dropout else 0 for h in hashes]})
+        frame["part"] = np.cumsum([len(t) for t in texts], dtype=np.int64) // BATCH_CHARS
+        for (variant, _), rows in frame.groupby(["variant", "part"]).indices.items():
+            segments = [text_segments(texts[i]) for i in rows]
+            ends = np.cumsum([len(s) for s in segments])
+            if not ends[-1]:
+                continue
+            codes, words = pd.factorize(np.array([s for part in segments for s in part], object))
+            ids, starts, sizes = self.encode_words(words, self.seed * self.variants + int(variant))
+            size = sizes[codes]
+            stops = np.cumsum(size)
+            joined = ids[np.repeat(starts[codes] - stops + size, size) + np.arange(stops[-1])]
+            bounds = np.concatenate([[0], stops])[ends]
+            for i, text_ids in zip(rows, np.split(joined, bounds[:-1])):
+                found[i] = text_ids
+        return found
 
     def encode(self, text: str) -> np.ndarray:
-        variant = xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), self.seed) % self.variants if self.dropout else 0
-        known, key, found = self.known[variant], self.seed * self.variants + variant, []
-        for segment in text_segments(text):
-            ids = known.get(segment)
-            if ids is None:
-                parts = self.pieces.parts(segment)
-                merged = [merge_segment(p, self.pieces, key, self.dropout) for p in parts]
-                ids = np.array([i for part in merged for i in part], np.int32).tobytes()
-                if len(known) < REMEMBERED // self.variants and len(segment) < 40:
-                    known[segment] = ids
-            found.append(ids)
-        return np.frombuffer(b"".join(found), np.int32)
+        return self.encode_all([text])[0]
 
 
 def decode(ids: np.ndarray, pieces: Pieces) -> str:
@@ -90,24 +202,10 @@ def decode(ids: np.ndarray, pieces: Pieces) -> str:
 
 @lru_cache(maxsize=1)
 def shared_encoder(tokenizers: str | None, seed: int, dropout: float, variants: int) -> Encoder:
-    """The encoder of this worker, so that each task profits from the words of those before it."""
+    """The encoder of this worker, whose tables serve all its tasks."""
     return Encoder(load_pieces(tokenizers), seed, dropout, variants)
 
 
-def encode_texts(seed: int, dropout: float, variants: int, tokenizers: str | None):
-    """Column function: ids of a text column, and whether decoding them gives the text back."""
-
-    @F.pandas_udf(StructType([StructField("ids", ArrayType(IntegerType())), StructField("restored", BooleanType())]))
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = shared_encoder(tokenizers, seed, dropout, variants)
-        for texts in batches:
-            ids = [encoder.encode(t or "") for t in texts]
-            restored = [decode(i, encoder.pieces) == (t or "") for i, t in zip(ids, texts)]
-            yield pd.DataFrame({"ids": ids, "restored": restored})
-
-    return encode
-
-
 def encode_documents(
     docs: DataFrame, seed: int = 0, dropout: float = 0.1, variants: int = 4, tokenizers: str | None = None
 ) -> DataFrame:
@@ -117,8 +215,23 @@ def encode_documents(
     is spelled in bytes. ``dropout`` is the share of merges skipped; without any the ids are
     those of the plain tokenizer. Only doc_id and text are read; repeated rows get equal ids.
     """
-    encoded = docs.select("doc_id", encode_texts(seed, dropout, variants, tokenizers)("text").alias("e"))
-    return encoded.select("doc_id", F.size("e.ids").alias("n_ids"), "e.ids", "e.restored")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared_encoder(tokenizers, seed, dropout, variants)
+        for batch in batches:
+            texts = [t or "" for t in batch["text"].to_pylist()]
+            found = encoder.encode_all(texts)
+            restored = [decode(i, encoder.pieces) == t for i, t in zip(found, texts)]
+            sizes = np.array([len(i) for i in found], np.int32)
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
+            columns = [batch["doc_id"], pa.array(sizes), ids, pa.array(restored)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_ids", "ids", "restored"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        encode, f"doc_id {kind}, n_ids int, ids array<int>, restored boolean"
+    )
 
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import numpy as np
 from hypothesis import given, settings
@@ -10,8 +11,8 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
-from panelcast.llm.merge_dropout import Encoder, decode, encode_documents
-from panelcast.llm.pieces import MODEL, SPACE, load_pieces
+from panelcast.llm.merge_dropout import Encoder, decode, encode_documents, merge_segment
+from panelcast.llm.pieces import MODEL, SPACE, load_pieces, text_segments
 from panelcast.llm.token_counts import Counter, count_tokens
 from panelcast.sources.tables import read_table
 from tests.llm.documents import ODD_TEXTS, by_id, frame, prose
@@ -19,6 +20,11 @@ from tests.llm.documents import ODD_TEXTS, by_id, frame, prose
 TEXT = st.text(st.characters(codec="utf-8") | st.sampled_from(" \n\tabcdetions.éß▁"), max_size=80)
 
 
+@cache
+def encoder_of(seed: int, dropout: float) -> Encoder:
+    return Encoder(load_pieces(), seed, dropout)
+
+
 def library() -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
 
@@ -46,7 +52,18 @@ def test_without_dropout_ids_are_the_librarys(spark, sf_dir):
 @given(TEXT, st.integers(0, 5), st.sampled_from([0.0, 0.1, 0.5, 1.0]))
 def test_every_segmentation_decodes_to_the_text(text, seed, dropout):
     pieces = load_pieces()
-    assert decode(Encoder(pieces, seed, dropout).encode(text), pieces) == text
+    assert decode(encoder_of(seed, dropout).encode(text), pieces) == text
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.sampled_from(" \nabcdetionrs"), max_size=200), st.sampled_from([0.0, 0.1, 0.5, 1.0]))
+def test_words_merged_side_by_side_are_merged_as_alone(text, dropout):
+    pieces = load_pieces()
+    words = [w for w in text_segments(text) if len(w) <= 32]
+    if words:
+        ids, starts, sizes = encoder_of(0, dropout).encode_words(np.array(words, object), 7)
+        for word, start, size in zip(words, starts, sizes):
+            assert ids[start : start + size].tolist() == merge_segment(word, pieces, 7, dropout)
 
 
 def test_dropout_varies_with_the_seed_alone(spark):
