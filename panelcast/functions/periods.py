@@ -61,3 +61,9 @@ def month_index(c: Column | str) -> Column:
 def quarter_end(c: Column | str) -> Column:
     """Last calendar day of the quarter of a 'YYYY-Qn' text."""
     return F.last_day(F.make_date(quarter_year(c), quarter_number(c) * 3, F.lit(1)))
+
+
+def month_end(c: Column | str) -> Column:
+    """Last calendar day of the month of a 'YYYY-MM' text."""
+    index = month_index(c)
+    return F.last_day(F.make_date(F.floor(index / 12).cast("int"), index % 12 + 1, F.lit(1)))

@@ -17,7 +17,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.periods import month_index, quarter_end, quarter_index
+from panelcast.functions.periods import month_end, month_index, quarter_end, quarter_index
 
 STACK_QUARTERS = (1, 2, 3, 4)
 STACK_MONTHS = (0, 1, 2)
@@ -109,11 +109,23 @@ def release_dates(release_lags: DataFrame, periods: DataFrame, period: str = "ye
     )
 
 
-def _visible(period: str, lag: Column, vintage: Column, indicator: str) -> Column:
+def published_months(
+    monthly: DataFrame, release_lags: DataFrame, indicator: str, vintage: date | str, month: str = "year_month"
+) -> DataFrame:
+    """The rows of a monthly series whose month was published on or before ``vintage``.
+
+    A month is published the indicator's release lag after its last day.
+    """
+    lag = F.broadcast(release_lag_row(release_lags, [indicator]))
+    seen = _on_time(month_end(month), F.col(f"lag_{indicator}"), F.lit(vintage).cast("date"), indicator)
+    return monthly.crossJoin(lag).filter(seen).select(*monthly.columns)
+
+
+def _on_time(period_end: Column, lag: Column, vintage: Column, indicator: str) -> Column:
     checked = F.when(
         lag.isNull(), F.raise_error(F.lit(f"no release lag for indicator {indicator}"))
     ).otherwise(lag)
-    return F.date_add(quarter_end(period), checked.cast("int")) <= vintage
+    return F.date_add(period_end, checked.cast("int")) <= vintage
 
 
 def mask_columns(
@@ -127,11 +139,11 @@ def mask_columns(
     Expects ``lag_<indicator>`` columns on the frame (see ``release_lag_row``).
     """
     owner = {c: i for i, cols in mapping.items() for c in cols}
-    out = []
+    end, out = quarter_end(period), []
     for c in columns:
         if c in owner:
             ind = owner[c]
-            out.append(F.when(_visible(period, F.col(f"lag_{ind}"), vintage, ind), F.col(c)).alias(c))
+            out.append(F.when(_on_time(end, F.col(f"lag_{ind}"), vintage, ind), F.col(c)).alias(c))
         else:
             out.append(F.col(c))
     return out

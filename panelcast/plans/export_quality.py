@@ -8,7 +8,7 @@ so a hot area's rows are combined map-side instead of in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.periods import is_quarter, quarter_end
@@ -33,15 +33,15 @@ def reasons(obs: DataFrame) -> DataFrame:
 def obs_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows that cannot be used, with the first reason that applies.
 
-    The job writes them to a quarantine table and counts good and bad rows per reason.
+    The job writes them to a quarantine table and, in the same pass, counts good and bad rows per reason.
     """
     out = sinks.run_dir(spark, "quarantine")
     checked = reasons(read_table(spark, base_dir, "qna_obs"))
-    bad = checked.filter(F.col("reason").isNotNull())
-    sinks.write_parquet(bad, f"{out}/quarantine")
-    counts = checked.groupBy(F.coalesce("reason", F.lit("good")).alias("reason")).agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
+    seen, reason = Observation(), F.coalesce("reason", F.lit("good"))
+    counted = checked.observe(seen, *[F.count_if(reason == r).alias(r) for r in ("good", "bad_period", "bad_value")])
+    sinks.write_parquet(counted.filter(F.col("reason").isNotNull()), f"{out}/quarantine")
+    found = [(name, n) for name, n in seen.get.items() if n]
+    counts = spark.createDataFrame(found, "reason string, n_rows long")
     sinks.write_parquet(counts, f"{out}/counts")
     return spark.read.parquet(f"{out}/quarantine")
 

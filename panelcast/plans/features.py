@@ -17,6 +17,7 @@ from panelcast.operators.calendar import (
     attach_stacked,
     mask_for_vintage,
     mask_for_vintages,
+    published_months,
     release_dates,
     stack_monthly,
     stacked_names,
@@ -143,3 +144,12 @@ def realtime_gdp_lags(panel: DataFrame, release_lags: DataFrame, vintage: date |
     masked = vintage_view(panel, release_lags, vintage)
     lags = target_lags(masked)
     return lags.select(F.lit(vintage).cast("date").alias("vintage"), *lags.columns)
+
+
+def features_on(panel: DataFrame, monthly: DataFrame, release_lags: DataFrame, vintage: date | str) -> DataFrame:
+    """Specification B as it could be built on ``vintage``, from what had been published by then.
+
+    Quarters whose own growth was not out yet stay, without a target: they are the ones to forecast.
+    """
+    seen = mask_for_vintage(panel, release_lags, VINTAGE_MAP, vintage)
+    return feature_spec_b(feature_matrix(seen, published_months(monthly, release_lags, "cli", vintage)))

@@ -72,6 +72,15 @@ def realtime_gdp_lags(
     return features.realtime_gdp_lags(quarterly_panel(spark, base_dir), lags, vintage)
 
 
+def vintage_features(
+    spark: SparkSession, base_dir: str, vintage: date = features.DEFAULT_VINTAGE
+) -> DataFrame:
+    """Target, lags and monthly indicator (specification B) as they could be built on a past date."""
+    lags = read_table(spark, base_dir, "release_lags")
+    panel, monthly = quarterly_panel(spark, base_dir), extract.monthly_indicator(spark, base_dir)
+    return features.features_on(panel, monthly, lags, vintage)
+
+
 def calendar_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     from panelcast.operators.timeseries import calendar_gaps as gaps
 
@@ -203,9 +212,14 @@ def panel_by_year_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(panel.schema.add("year", "integer")).parquet(path)
 
 
-def build_features(spark: SparkSession, base_dir: str, out: str) -> dict[str, str]:
-    """Quarterly job, then the feature matrix from the written panel and monthly tables."""
-    paths = build_quarterly(spark, base_dir, out)
+def build_features(
+    spark: SparkSession, base_dir: str, out: str, built: dict[str, str] | None = None
+) -> dict[str, str]:
+    """Feature matrix from the written panel and monthly tables.
+
+    ``built`` are the paths that ``build_quarterly`` returned; without them that job runs first.
+    """
+    paths = dict(built) if built else build_quarterly(spark, base_dir, out)
     panel = spark.read.parquet(paths["panel"])
     monthly = spark.read.parquet(paths["monthly"])
     paths["features"] = sinks.write_parquet(features.feature_matrix(panel, monthly), f"{out}/features")
