@@ -78,6 +78,10 @@ def text_measures(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([measure(t) for t in texts], columns=MEASURES)
 
 
+# Spark copies a deterministic function into each filter that it moves below a join, and would measure twice.
+text_measures = text_measures.asNondeterministic()
+
+
 def base_failed(m: Column) -> Column:
     return (m["n_words"] < 20) | (100 * m["n_repeat_words"] > 30 * m["n_words"])
 
