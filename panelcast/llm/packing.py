@@ -8,24 +8,22 @@ padding.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from tokenizers import Tokenizer
 
 from panelcast.llm.lineage import store
 from panelcast.sources.tables import read_table
 
-RANKS = "byte_bpe_50k.tiktoken"
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+VOCABULARY = "byte_bpe_50k.json"
 END = 1
 
 COUNTERS, DIMENSIONS, DEPTH, TIE_BITS = 4096, 4, 10, 12
@@ -35,14 +33,19 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 
 
 @lru_cache(maxsize=2)
-def byte_bpe(folder: str | None = None) -> tiktoken.Encoding:
+def byte_bpe(folder: str | None = None) -> Tokenizer:
     """The byte-level BPE tokenizer in a folder of tokenizer files (default: ``TOKENIZER_DIR``).
 
-    Strings of special tokens in a text are ordinary text.
+    The string of a special token in a text becomes that token.
     """
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS), "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+    return Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
+
+
+def token_ids(tokenizer: Tokenizer, text: str | None) -> np.ndarray:
+    """Ids of a text as 16-bit numbers, with the end token."""
+    encoded = tokenizer.encode_batch_fast([text or ""], add_special_tokens=False)[0]  # leaves out the offsets
+    return np.array([*encoded.ids, END], np.uint16)
 
 
 def hilbert_keys(points: np.ndarray, depth: int = DEPTH) -> np.ndarray:
@@ -86,7 +89,7 @@ def tokenize(folder: str | None):
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokenizer = byte_bpe(folder)
         for texts in batches:
-            ids = [np.array([*tokenizer.encode_ordinary(t or ""), END], np.uint16) for t in texts]
+            ids = [token_ids(tokenizer, t) for t in texts]
             yield pd.DataFrame({"key": curve_keys(ids), "tokens": [len(i) for i in ids], "ids": [i.tobytes() for i in ids]})
 
     return encode

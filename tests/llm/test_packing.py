@@ -14,7 +14,6 @@ from tests.llm.documents import ODD_TEXTS, frame, prose
 def test_every_token_lies_in_one_piece(spark):
     texts = [*ODD_TEXTS, *(prose(i, 10 + 37 * i % 900) for i in range(80)), prose(7, 40_000), *[prose(3, 30)] * 50]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for per_range in (4_000_000, 20_000):  # one range, and many
         pieces = pack_documents(frame(spark, texts), tokens_per_range=per_range).toPandas()
         by_doc = {k: rows.sort_values("start") for k, rows in pieces.groupby("doc_id")}
@@ -31,6 +30,15 @@ def test_every_token_lies_in_one_piece(spark):
         assert sizes[:-1] == [2048] * (total // 2048 - (total % 2048 == 0)) and sizes[-1] <= 2048
 
 
+def test_long_white_space_and_special_tokens(spark):
+    texts = [" " * 1_000_000, "\n" * 1_000_000, "<|endoftext|>", "one<|endoftext|>two"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = pack_documents(frame(spark, texts)).toPandas().sort_values("start")
+    found = {k: np.frombuffer(b"".join(rows["ids"]), "<u4").tolist() for k, rows in pieces.groupby("doc_id")}
+    assert found[3] == [50256, END]
+    assert found == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, END] for i, t in enumerate(texts, 1)}
+
+
 def test_neighbours_on_the_curve_are_alike(spark):
     """Texts of three kinds of words: nearly all pieces that follow one another are of one kind."""
     kinds = [[w for w in prose(k, 40).split()] for k in (1, 2, 3)]
