@@ -8,6 +8,7 @@ and only lists about as close as the closest one are searched. Long lists are re
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -153,6 +154,7 @@ def nearest_neighbours(
     copies: int = 4,
     copy_ratio: float = 1.05,
     searched: int = 96,
+    searched_share: float = 0.25,
     search_ratio: float = 1.3,
     block: int = 4096,
 ) -> DataFrame:
@@ -161,13 +163,15 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``; further columns are ignored. Nearness is the inner product
     in double precision; ties go to the smaller vec_id, and a query's own vec_id is no candidate. Vectors that
     are NULL, zero, or hold a NULL or non-finite component take no part. A stored vector is filed in up to
-    ``copies`` lists within ``copy_ratio`` of its closest; a query reads up to ``searched`` lists within
-    ``search_ratio``. Lists and their queries meet in groups of at most about ``block`` rows of either side.
+    ``copies`` lists within ``copy_ratio`` of its closest; a query reads up to ``searched`` lists, or
+    ``searched_share`` of all lists if those are more, within ``search_ratio``. Lists and their queries meet in
+    groups of at most about ``block`` rows of either side.
     """
     stored, asked = (cut_lineage(_usable(table)) for table in (vectors, queries))
     lists = fit_lists(stored, list_size, sample_size)
     if lists is None:
         return stored.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    searched = max(searched, ceil(searched_share * len(lists.centroids)))
     filed = cut_lineage(stored.withColumn("list", F.explode(nearest_lists(lists, copies, copy_ratio, True)("vector"))))
     probes = cut_lineage(asked.withColumn("list", F.explode(nearest_lists(lists, searched, search_ratio, False)("vector"))))
     blocks, rounds = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from panelcast.llm.vector_index import nearest_neighbours
@@ -38,6 +39,21 @@ def test_recall_and_scores(spark, sf_dir):
         assert hits / len(found) >= 0.9
 
 
+def test_recall_with_many_more_lists_than_are_read(spark):
+    """Vectors without any clusters in 1024 lists."""
+    vectors = np.random.default_rng(5).normal(size=(20_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(vectors)), "embedding": vectors.tolist()}))
+    found = nearest_neighbours(table, table.filter("vec_id % 100 = 0"), list_size=20).toPandas()
+    assert found["query_id"].nunique() == 200
+    hits = 0
+    for query, rows in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & set(rows["vec_id"]))
+    assert hits / (200 * 20) >= 0.9
+
+
 def test_odd_vectors_ties_and_few_candidates(spark):
     nan, inf = float("nan"), float("inf")
     rows = [
