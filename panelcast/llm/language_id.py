@@ -3,10 +3,14 @@
 Texts become counts of hashed byte trigrams. A multinomial logistic regression picks the family.
 Within a family, where languages share much of their spelling, every pair of languages has a linear
 support vector machine of its own and the language that wins most of its pairs is chosen.
+
+Both steps only choose between the languages they know. Whether a text is in any of them is told by how likely
+its trigrams are in each language.
 """
 
 from __future__ import annotations
 
+import re
 from itertools import combinations
 from typing import NamedTuple
 
@@ -14,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
@@ -24,6 +29,7 @@ from panelcast.sources.tables import read_table
 
 UNKNOWN = "und"
 DIMENSIONS = 4096
+NO_LETTERS = re.compile(r"[\W\d_]+")
 
 # Branches of related languages, by ISO 639-1 code; a language not listed is a family of its own.
 FAMILIES = {
@@ -50,6 +56,17 @@ def trigram_features(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: trigram_counts(t or ""))
 
 
+def word_shares(text: str) -> np.ndarray:
+    """Shares of the hashed trigrams in the text's letters, damped for repeated ones; numbers and signs are left out."""
+    counts = trigram_counts(NO_LETTERS.sub(" ", text))
+    return counts / max(counts.sum(), 1)
+
+
+@F.pandas_udf(ArrayType(FloatType()))
+def word_features(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: word_shares(t or ""))
+
+
 class PairModel(NamedTuple):
     """Separates two languages: a positive margin speaks for ``first``."""
 
@@ -60,13 +77,23 @@ class PairModel(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """Families with their weights, and the pair models of the languages within each."""
+    """Families with their weights, and the pair models of the languages within each.
+
+    ``profiles`` holds for each language how much likelier than by chance every trigram is (logarithm), and
+    ``limits`` the least mean of that for a text in the language.
+    """
 
     families: list[str]
     family_weights: np.ndarray
     family_intercepts: np.ndarray
     members: dict[str, list[str]]
     pairs: dict[str, list[PairModel]]
+    profiles: np.ndarray
+    limits: np.ndarray
+
+    def knows(self, text: str) -> bool:
+        """Whether the text's trigrams are likely enough in one of the languages."""
+        return bool((self.profiles @ word_shares(text) >= self.limits).any())
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and a score from 0 to 1; ``und`` with 0 for a text without letters."""
@@ -108,7 +135,9 @@ def fit_languages(labelled: DataFrame, per_language: int = 400) -> LanguageModel
     """
     usable = labelled.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
     sample = training_sample(usable, per_language).dropDuplicates(["lang", "text"])
-    rows = cut_lineage(sample.select("lang", array_to_vector(trigram_features("text")).alias("features")))
+    rows = cut_lineage(
+        sample.select("lang", array_to_vector(trigram_features("text")).alias("features"), word_features("text").alias("words"))
+    )
     languages = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
     members: dict[str, list[str]] = {}
     for language in languages:
@@ -124,7 +153,21 @@ def fit_languages(labelled: DataFrame, per_language: int = 400) -> LanguageModel
         family: [_fit_pair(rows, first, second) for first, second in combinations(members[family], 2)]
         for family in families
     }
-    return LanguageModel(families, weights, intercepts, members, pairs)
+    return LanguageModel(families, weights, intercepts, members, pairs, *_fit_profiles(rows))
+
+
+def _fit_profiles(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Profile of each language, and its limit: 0 (chance), or lower if over a hundredth of its texts lie below."""
+    means = rows.groupBy("lang").agg(Summarizer.mean(array_to_vector("words")).alias("mean")).collect()
+    profiles = {r["lang"]: np.log(r["mean"].toArray() * DIMENSIONS + 0.05) for r in means}
+
+    @F.pandas_udf("double")
+    def likeness(langs: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([float(profiles[lang] @ w) for lang, w in zip(langs, words)])
+
+    least = rows.groupBy("lang").agg(F.percentile_approx(likeness("lang", "words"), 0.01).alias("least")).collect()
+    limits = {r["lang"]: min(0.0, r["least"]) for r in least}
+    return np.array([*profiles.values()]).reshape(-1, DIMENSIONS), np.array([limits[lang] for lang in profiles])
 
 
 def _position(column: str, positions: dict[str, int]) -> Column:
@@ -149,6 +192,17 @@ def predict_languages(model: LanguageModel):
     return predict
 
 
+def in_known_language(model: LanguageModel, least_score: float):
+    """Column function: whether a text is in a language of the model, told with at least ``least_score``."""
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        found = [model.predict(t) for t in texts]
+        return pd.Series([p != UNKNOWN and s >= least_score and model.knows(t) for t, (p, s) in zip(texts, found)], dtype=bool)
+
+    return known
+
+
 def held_out(doc_id: Column) -> Column:
     """A fifth of the documents, by a checksum of their id, that no language model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
@@ -169,12 +223,13 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def keep_known_languages(docs: DataFrame, least_score: float = 0.2) -> DataFrame:
     """Documents whose text is in a language that the labelled ones teach, with all their columns.
 
-    Rejects texts without letters and those scored below ``least_score``. If no document is labelled,
+    Rejects texts without letters, those unlike every language taught, and those scored below ``least_score``. If no document is labelled,
     nothing can be told apart and only the texts without letters go.
     """
     model = fit_languages(docs.filter(~held_out(F.col("doc_id"))))
-    found = docs.select(F.struct(*docs.columns).alias("doc"), predict_languages(model)("text").alias("p"))
-    known = (F.col("p.lang_pred") != UNKNOWN) & (F.col("p.score") >= least_score)
-    if not model.families:
-        known = F.coalesce(F.col("doc.text").rlike(r"\p{L}"), F.lit(False))
-    return found.filter(known).select("doc.*")
+    if model.families:
+        known = in_known_language(model, least_score)("text")
+    else:
+        known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    found = docs.select(F.struct(*docs.columns).alias("doc"), known.alias("known"))
+    return found.filter("known").select("doc.*")

@@ -28,6 +28,20 @@ def test_odd_texts(spark, sf_dir):
         assert 0 <= p.score <= 1
 
 
+def test_texts_in_untaught_languages_go(spark, sf_dir):
+    taught = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    untaught = [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью.",
+        "人人生而自由，在尊严和权利上一律平等。他们赋有理性和良心，并应以兄弟关系的精神相对待。",
+    ]
+    others = spark.createDataFrame([(-i, t, None) for i, t in enumerate(untaught, 1)], taught.schema)
+    kept = {r.doc_id for r in keep_known_languages(taught.union(others)).select("doc_id").collect()}
+    assert not kept & {-1, -2, -3}
+    clean = {r.doc_id for r in taught.filter("lang IS NOT NULL AND length(text) >= 100").select("doc_id").collect()}
+    assert len(clean - kept) <= 0.002 * len(clean)
+
+
 def test_without_labels_only_texts_without_letters_go(spark):
     docs = frame(spark, ["some words", "12 34", None, "", "some words"])
     kept = keep_known_languages(docs)
