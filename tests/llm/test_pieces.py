@@ -79,6 +79,16 @@ def test_dropout_varies_with_the_seed_alone(spark):
     assert encode_documents(frame(spark, [])).count() == 0
 
 
+def test_every_occurrence_of_a_word_is_varied_on_its_own():
+    pieces, keys = load_pieces(), np.random.default_rng(1).integers(0, 2**63, 4000).tolist()
+    whole = pieces.ids[" the"]
+    alone = sum(merge_segment(" the", pieces, key, 0.1) == [whole] for key in keys) / 4000
+    assert 0.73 <= alone < 0.95  # three merges in a row, or other ways to the same piece
+    for seed in range(4):
+        ids = encoder_of(seed, 0.1).encode("the " * 4000)
+        assert abs((ids == whole).sum() / 4000 - alone) < 0.03
+
+
 def test_counts_are_the_unigram_tokenizers(spark, sf_dir):
     tokenizer = unigram()
     docs = read_table(spark, sf_dir, "documents").select("text").limit(200)
