@@ -2,6 +2,9 @@
 
 An Aho-Corasick automaton lists all vocabulary pieces in a text segment in one pass. Dynamic programming then
 carries only the best score and its number of pieces to each place, not the pieces themselves.
+
+The vocabulary is that of a BPE model, whose scores are the ranks of its merges and stand in for log
+probabilities. So the counts differ from those of the model's own encoding.
 """
 
 from __future__ import annotations
