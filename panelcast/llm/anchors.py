@@ -50,13 +50,11 @@ def _segments(data: np.ndarray) -> tuple[np.ndarray, ...]:
     first = np.concatenate(([0], changes))
     last = np.concatenate((changes - 1, [len(places) - 1]))
     anchor = places[first]
-    shape = ((anchor - first) * 1024 + last - first).astype(np.uint64)
-    content = mixed((sums[last + MATCH] - sums[first]) * INVERSES[first] + mixed(shape))
-    return grams[anchor], content, first, last + MATCH, anchor - first
+    return grams[anchor], first, last + MATCH, anchor - first
 
 
 def segments(text: bytes) -> tuple[np.ndarray, ...]:
-    """Anchor hash, content hash, start, end and anchor's distance from the start, for every segment.
+    """Anchor hash, start, end and anchor's distance from the start, for every segment.
 
     Each window of ``MATCH`` bytes lies in one segment; a shorter text has none.
     """
@@ -65,8 +63,8 @@ def segments(text: bytes) -> tuple[np.ndarray, ...]:
     for at in range(0, max(1, len(data) - MATCH + 1), CHUNK - MATCH + 1):
         chunk = data[at : at + CHUNK]
         if len(chunk) >= MATCH:
-            anchor, content, start, end, lead = _segments(chunk)
-            found.append((anchor, content, start + at, end + at, lead))
+            anchor, start, end, lead = _segments(chunk)
+            found.append((anchor, start + at, end + at, lead))
     if not found:
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64))
     return tuple(np.concatenate(column) for column in zip(*found))

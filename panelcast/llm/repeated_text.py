@@ -6,43 +6,77 @@
    different segments needs a closer look at one of each kind.
 3. Those few segments are fetched and suffix-sorted (``suffix_sort``), which finds the shared strings at
    the edges of copied passages.
+4. A passage in very many documents crowds its anchors with segments that all differ in what surrounds it.
+   They are not gathered: each of their suffixes is looked up by a hash of its first 200 bytes.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from panelcast.llm.anchors import segments
-from panelcast.llm.lineage import store
+from panelcast.llm.anchors import CHUNK, INVERSES, MATCH, POWERS, mixed, segments
+from panelcast.llm.lineage import cut_lineage, store
 from panelcast.llm.suffix_sort import Segments, repeated_spans
 from panelcast.sources.tables import read_table
 
-SEGMENT = "anchor long, content long, doc long, start int, end int, lead int, settled boolean"
-SPAN = "doc long, start int, end int, lead int, anchor long, wanted boolean"
+# Documents go by id and text hash, so that neither rows without an id nor equal hashes mix up two texts.
+DOC = ["doc", "copy"]
+SEGMENT = "anchor long, content long, doc long, copy long, start int, end int, lead int, settled boolean"
+SPAN = "doc long, copy long, start int, end int, lead int, anchor long, wanted boolean"
+SUFFIX = "low long, high long, doc long, copy long, start int, settled boolean"
+
+CROWDED = 2000  # segments around one anchor that a task still takes at once
+BROADCAST = 100_000  # anchors
+SALTS = np.array([0x2545F4914F6CDD1D, 0x9E6C63D0876A9A47], np.uint64)
+
+
+def contents(text: bytes, start: np.ndarray, end: np.ndarray, lead: np.ndarray) -> np.ndarray:
+    """Cryptographic checksums of segments and their anchors' places: equal ones hold the same bytes."""
+    found = [
+        hashlib.blake2b(text[a:b], digest_size=8, salt=c.to_bytes(8, "little")).digest()
+        for a, b, c in zip(start.tolist(), end.tolist(), lead.tolist())
+    ]
+    return np.frombuffer(b"".join(found), np.uint64)
+
+
+def beyond_two(*key: np.ndarray) -> np.ndarray:
+    """Whether at least two rows before it, in some order, have the same key as a row."""
+    order = np.lexsort(key)
+    found = np.zeros(len(order), bool)
+    found[order[2:]] = np.all([k[order][2:] == k[order][:-2] for k in key], axis=0)
+    return found
 
 
 def cut_segments(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Segments of each text. Beyond two equal ones in a batch, the rest are settled: surely repeated.
 
-    Settled segments go by document instead of anchor, so a passage in very many texts doesn't pile up.
+    Settled segments meet no others, so a passage in very many texts doesn't pile up; settled neighbours are
+    one row, however long the run.
     """
     for batch in batches:
-        cut = [segments(bytes(text)) for text in batch["text"]]
-        anchor, content, start, end, lead = (np.concatenate(column) for column in zip(*cut))
-        doc = np.repeat(batch["doc"].to_numpy(), [len(c[0]) for c in cut])
-        order = np.lexsort((content, anchor))
-        same = (anchor[order][2:] == anchor[order][:-2]) & (content[order][2:] == content[order][:-2])
-        settled = np.zeros(len(anchor), bool)
-        settled[order[2:][same]] = True
-        anchor = np.where(settled, doc.view(np.uint64), anchor).view(np.int64)
+        texts = [bytes(text) for text in batch["text"]]
+        cut = [segments(text) for text in texts]
+        anchor, start, end, lead = (np.concatenate(column) for column in zip(*cut))
+        content = np.concatenate([contents(text, *c[1:]) for text, c in zip(texts, cut)])
+        number = np.repeat(np.arange(len(cut)), [len(c[0]) for c in cut])
+        settled = beyond_two(content, anchor)
+        goes_on = settled[1:] & settled[:-1] & (number[1:] == number[:-1])
+        first = np.flatnonzero(np.concatenate(([True], ~goes_on))[: len(number)])
+        last = np.append(first[1:], len(number))[: len(first)] - 1
         yield pd.DataFrame(
-            {"anchor": anchor, "content": content.view(np.int64), "doc": doc, "start": start, "end": end, "lead": lead, "settled": settled}
+            {
+                "anchor": np.where(settled, np.uint64(0), anchor)[first].view(np.int64),
+                "content": np.where(settled, np.uint64(0), content)[first].view(np.int64),
+                **{c: batch[c].to_numpy()[number[first]] for c in DOC},
+                "start": start[first], "end": end[last], "lead": lead[first], "settled": settled[first],
+            }
         )
 
 
@@ -52,10 +86,7 @@ def match_segments(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     Of equal segments only one is looked at, as a partner for others; ``wanted`` marks those whose own
     repeats are still unknown.
     """
-    rows = []
-    for batch in batches:
-        yield _span(batch[batch["settled"]])
-        rows.append(batch[~batch["settled"]])
+    rows = list(batches)
     if not rows:
         return
     every = pd.concat(rows, ignore_index=True)
@@ -70,11 +101,11 @@ def match_segments(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     kinds = np.bincount(of_anchor, weights=new_kind)[of_anchor] if len(anchor) else of_anchor
     unknown = np.bincount(of_anchor, weights=single)[of_anchor] if len(anchor) else of_anchor
     look = new_kind & (kinds > 1) & (unknown > 0)
-    yield every.iloc[order[look]].assign(wanted=single[look])[["doc", "start", "end", "lead", "anchor", "wanted"]]
+    yield every.iloc[order[look]].assign(wanted=single[look])[[*DOC, "start", "end", "lead", "anchor", "wanted"]]
 
 
 def _span(rows: pd.DataFrame) -> pd.DataFrame:
-    found = rows[["doc", "start", "end", "lead"]]
+    found = rows[[*DOC, "start", "end", "lead"]]
     return found.assign(anchor=pd.array([None] * len(found), "Int64"), wanted=False)
 
 
@@ -92,56 +123,115 @@ def sort_segments(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     wanted = every["wanted"].to_numpy()[number]
     number, first, last = number[wanted], first[wanted], last[wanted]
     shift = every["start"].to_numpy()[number] - start[number]
-    yield pd.DataFrame({"doc": every["doc"].to_numpy()[number], "start": first + shift, "end": last + shift})
-
-
-@F.pandas_udf(StructType([StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept", BinaryType())]))
-def without_spans(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text, start, end in zip(texts, starts, ends):
-        text = bytes(text)
-        if start is None or not len(start):
-            rows.append((0, 0, text))
-            continue
-        order = np.argsort(start)
-        start, end = start[order], np.maximum.accumulate(end[order])
-        fresh = np.flatnonzero(np.concatenate(([True], start[1:] > end[:-1])))
-        start, end = start[fresh], end[np.append(fresh[1:] - 1, len(end) - 1)]
-        kept = b"".join(text[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), len(text)]))
-        rows.append((len(text) - len(kept), len(start), kept))
-    return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
-
-
-def remove_repeats(docs: DataFrame) -> DataFrame:
+    yield pd.DataFrame({**{c: every[c].to_numpy()[number] for c in DOC}, "start": first + shift, "end": last + shift})
+
+
+def hash_suffixes(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Suffixes in the segments of crowded anchors, by a 128-bit hash of their first ``MATCH`` bytes."""
+    for batch in batches:
+        found = []
+        for doc, copy, text, starts, ends in zip(*(batch[c] for c in (*DOC, "text", "starts", "ends"))):
+            data = np.frombuffer(text, np.uint8)
+            counts = ends - starts - MATCH + 1
+            place = np.unique(np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()))
+            hashes = [np.zeros(len(place), np.uint64) for _ in SALTS]
+            for at in range(0, len(data), CHUNK - MATCH + 1):
+                inside = np.flatnonzero((place >= at) & (place <= at + CHUNK - MATCH))
+                if not len(inside):
+                    continue
+                start = place[inside] - at
+                chunk = data[at : at + CHUNK].astype(np.uint64)
+                for salt, hashed in zip(SALTS, hashes):
+                    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(chunk + salt) * POWERS[: len(chunk)])))
+                    hashed[inside] = mixed((sums[start + MATCH] - sums[start]) * INVERSES[start])
+            found.append((*hashes, np.full(len(place), doc), np.full(len(place), copy), place))
+        low, high, doc, copy, start = (np.concatenate(column) for column in zip(*found))
+        yield pd.DataFrame(
+            {"low": low.view(np.int64), "high": high.view(np.int64), "doc": doc, "copy": copy, "start": start, "settled": beyond_two(low, high)}
+        )
+
+
+def crowded_spans(keyed: DataFrame, crowd: DataFrame) -> DataFrame:
+    """Spans within the segments of crowded anchors that begin a suffix with equal first bytes elsewhere."""
+    asked = crowd.groupBy(*DOC).agg(F.collect_list(F.struct("start", "end")).alias("s"))
+    asked = keyed.join(asked.select(*DOC, F.col("s.start").alias("starts"), F.col("s.end").alias("ends")), DOC)
+    suffixes = store(asked.mapInPandas(hash_suffixes, SUFFIX), "suffixes")
+    unknown = suffixes.filter("NOT settled")
+    often = unknown.groupBy("low", "high").count().filter("count > 1").select("low", "high")
+    found = suffixes.filter("settled").select(*DOC, "start").unionByName(unknown.join(often, ["low", "high"]).select(*DOC, "start"))
+    return found.withColumn("end", F.col("start") + MATCH)
+
+
+def without_spans(decoded: bool):
+    """Column function: what is left of a text's bytes without the given spans, as binary or decoded.
+
+    Decoding drops a character that has lost some of its bytes.
+    """
+    kept_type = StringType() if decoded else BinaryType()
+
+    @F.pandas_udf(StructType([StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept", kept_type)]))
+    def cut_out(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, start, end in zip(texts, starts, ends):
+            kept, n_spans = bytes(text), 0
+            if start is not None and len(start):
+                order = np.argsort(start)
+                start, end = start[order], np.maximum.accumulate(end[order])
+                fresh = np.flatnonzero(np.concatenate(([True], start[1:] > end[:-1])))
+                start, end = start[fresh], end[np.append(fresh[1:] - 1, len(end) - 1)]
+                kept = b"".join(text[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), len(text)]))
+                n_spans = len(start)
+            rows.append((len(text) - len(kept), n_spans, kept.decode("utf-8", "ignore") if decoded else kept))
+        return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
+
+    return cut_out
+
+
+def remove_repeats(docs: DataFrame, decoded: bool = False, crowded: int = CROWDED) -> DataFrame:
     """Every document as a struct ``doc``, with its text's bytes after removing all repeated strings.
 
     A byte goes if it lies in a string of 200 bytes (``anchors.MATCH``) that also starts somewhere else, in
     the same text or another; overlaps count, and every occurrence goes. Returns doc, n_bytes, n_removed,
-    n_spans (unbroken runs removed) and kept (binary). A missing text is empty. All rows and columns stay;
-    rows that are alike in text and doc_id are copies of each other.
+    n_spans (unbroken runs removed) and kept (binary, or text if ``decoded``). A missing text is empty. All rows and
+    columns stay; rows that are alike in text and doc_id are copies of each other.
+
+    Anchors with more than ``crowded`` segments take the way that spreads over all tasks.
     """
     text = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc"), text.alias("text"))
-    cut = keyed.mapInPandas(cut_segments, SEGMENT).repartition("anchor").mapInPandas(match_segments, SPAN)
-    matched = store(cut, "segments")
-    asked = matched.filter("anchor IS NOT NULL").groupBy("doc").agg(F.collect_list(F.struct("start", "end", "lead", "anchor", "wanted")).alias("asked"))
+    own = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc"), F.xxhash64("doc_id", "text").alias("copy")
+    keyed = docs.select(*own, text.alias("text"))
+    cut = store(keyed.mapInPandas(cut_segments, SEGMENT), "segments")
+    open_ = cut.filter("NOT settled").drop("settled")
+    crowds = cut_lineage(open_.groupBy("anchor").count().filter(F.col("count") > crowded).select("anchor"))
+    n_crowds = crowds.count()
+    few = open_
+    if n_crowds:
+        crowds = F.broadcast(crowds) if n_crowds <= BROADCAST else crowds
+        few = open_.join(crowds, "anchor", "left_anti")
+    matched = store(few.repartition("anchor").mapInPandas(match_segments, SPAN), "matches")
+    asked = matched.filter("anchor IS NOT NULL").groupBy(*DOC).agg(F.collect_list(F.struct("start", "end", "lead", "anchor", "wanted")).alias("asked"))
     fetched = (
-        keyed.join(asked, "doc")
-        .select("doc", "text", F.explode("asked").alias("s"))
-        .select("doc", "s.*", F.expr("substring(text, s.start + 1, s.end - s.start)").alias("bytes"))
-        .dropDuplicates(["anchor", "doc", "start"])
+        keyed.join(asked, DOC)
+        .select(*DOC, "text", F.explode("asked").alias("s"))
+        .select(*DOC, "s.*", F.expr("substring(text, s.start + 1, s.end - s.start)").alias("bytes"))
+        .dropDuplicates(["anchor", *DOC, "start"])
+    )
+    spans = (
+        fetched.repartition("anchor").mapInPandas(sort_segments, "doc long, copy long, start int, end int")
+        .unionByName(matched.filter("anchor IS NULL").select(*DOC, "start", "end"))
+        .unionByName(cut.filter("settled").select(*DOC, "start", "end"))
     )
-    sorted_ = fetched.repartition("anchor").mapInPandas(sort_segments, "doc long, start int, end int")
-    spans = matched.filter("anchor IS NULL").select("doc", "start", "end").unionByName(sorted_)
-    removed = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    if n_crowds:
+        spans = spans.unionByName(crowded_spans(keyed, open_.join(crowds, "anchor", "left_semi")))
+    removed = spans.groupBy(*DOC).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return (
-        docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("doc"))
-        .join(removed, "doc", "left")
+        docs.select(F.struct(*docs.columns).alias("row"), *own)
+        .join(removed, DOC, "left")
         .withColumn("bytes", F.coalesce(F.encode("row.text", "UTF-8"), F.lit(b"")))
         .select(
             F.col("row").alias("doc"),
             F.octet_length("bytes").cast("long").alias("n_bytes"),
-            without_spans("bytes", F.col("spans.start"), F.col("spans.end")).alias("r"),
+            without_spans(decoded)("bytes", F.col("spans.start"), F.col("spans.end")).alias("r"),
         )
         .select("doc", "n_bytes", "r.*")
     )
@@ -158,13 +248,8 @@ def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def strip_repeats(docs: DataFrame) -> DataFrame:
     """The documents with repeated strings removed from ``text``, and ``n_chars`` brought up to date.
 
-    A character that loses some of its bytes goes as a whole.
+    A character that loses some of its bytes goes as a whole. A missing text stays missing.
     """
-
-    @F.pandas_udf("string")
-    def whole_characters(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"))
-
-    left = remove_repeats(docs).withColumn("left", F.when(F.col("doc.text").isNotNull(), whole_characters("kept")))
+    left = remove_repeats(docs, decoded=True).withColumn("left", F.when(F.col("doc.text").isNotNull(), F.col("kept")))
     new = {"text": F.col("left"), "n_chars": F.length("left").cast("long")}
     return left.select(*[(new[c] if c in new else F.col("doc")[c]).alias(c) for c in docs.columns])

@@ -6,12 +6,13 @@ import hashlib
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm.anchors import CHUNK, MATCH
-from panelcast.llm.repeated_text import remove_repeats, strip_repeats
-from tests.llm.documents import ODD_TEXTS, frame, prose
+from panelcast.llm.repeated_text import cut_segments, document_repeats, remove_repeats, strip_repeats
+from tests.llm.documents import ODD_TEXTS, by_id, frame, prose
 
 
 def brute(texts: list[str | None]) -> list[tuple]:
@@ -28,8 +29,8 @@ def brute(texts: list[str | None]) -> list[tuple]:
     return found
 
 
-def check(spark, texts: list[str | None]) -> None:
-    found = remove_repeats(frame(spark, texts)).select(
+def check(spark, texts: list[str | None], **limits: int) -> None:
+    found = remove_repeats(frame(spark, texts), **limits).select(
         "doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("sha")
     )
     rows = {r.doc_id: tuple(r)[1:] for r in found.collect()}
@@ -45,6 +46,7 @@ def test_passages_put_together_at_random(spark, seed):
         parts = [r.choice(passages)[r.choice([0, 0, 5]) :][: r.choice([190, 199, 200, 201, 230, 999])] for _ in range(r.randrange(4))]
         texts.append(r.choice(["", " ", "é"]).join([prose(seed * 1000 + i, r.randrange(40)), *parts, prose(seed * 999 + i, r.randrange(9))]))
     check(spark, [*texts, *texts[:3], *ODD_TEXTS])
+    check(spark, [*texts, *texts[:3], *ODD_TEXTS], crowded=3)
 
 
 def test_runs_of_one_byte_and_short_periods(spark):
@@ -55,6 +57,16 @@ def test_exact_copies_in_great_number(spark):
     check(spark, [prose(1, 60)] * 300 + [prose(1, 60) + " tail", "head " + prose(1, 60), prose(2, 60)])
 
 
+def test_one_passage_in_ever_different_surroundings(spark):
+    passage = prose(7, 60)
+    check(spark, [f"{prose(i, 30)} {passage} {prose(-i, 30)}" for i in range(1, 120)], crowded=50)
+
+
+def test_a_long_run_of_one_character_makes_few_segments():
+    texts = pd.DataFrame({"doc": [1, 2], "copy": [3, 4], "text": [b"a" * 2_000_000, b"x" * 100]})
+    assert sum(map(len, cut_segments([texts]))) < 10
+
+
 def test_text_longer_than_a_chunk(spark):
     passage = prose(5, 100)
     long = "".join(hashlib.sha256(str(i).encode()).hexdigest() for i in range(2 * CHUNK // 64))
@@ -74,3 +86,11 @@ def test_stripped_documents_keep_their_columns(spark):
         1: ("one", 3), 2: ("two", 3), 3: (None, None), 4: ("", 0), 5: ("short", 5)
     }
     assert strip_repeats(frame(spark, [])).count() == 0
+
+
+def test_query_describes_every_document(spark, small_dir):
+    found = document_repeats(spark, small_dir)
+    assert found.dtypes == [("doc_id", "bigint"), *[(c, "bigint") for c in ("n_bytes", "n_removed", "n_spans")], ("kept_sha256", "string")]
+    docs = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    rows = by_id(found)
+    assert [tuple(rows[i])[1:] for i in sorted(docs)] == brute([docs[i] for i in sorted(docs)])
