@@ -13,10 +13,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _moments(x: str, y: str, over: Window | None = None) -> list[Column]:
+    """Count, means and co-moments of a group, or of the rows up to each row of a window."""
+
+    def of(column: Column) -> Column:
+        return column if over is None else column.over(over)
+
+    n = of(F.count(F.lit(1)))
+    return [
+        n.alias("n_train"),
+        of(F.avg(x)).alias("_xbar"),
+        of(F.avg(y)).alias("_ybar"),
+        (of(F.covar_pop(x, y)) * n).alias("_sxy"),
+        (of(F.var_pop(x)) * n).alias("_sxx"),
+    ]
+
+
 def fit(
     train: DataFrame,
     entity: str = "country_code",
@@ -26,22 +42,44 @@ def fit(
 ) -> tuple[DataFrame, DataFrame]:
     """Returns (per-entity coefficients, per-sample slope and pooled intercept).
 
-    Per-entity frame: sample keys, entity, n_train, slope, intercept, pooled_intercept.
-    Per-sample frame: sample keys, slope, pooled_intercept.
+    Per-entity frame: sample keys, entity, n_train, slope, intercept, pooled_intercept, mean (of y).
+    Per-sample frame: sample keys, slope, pooled_intercept, pooled_mean (of y).
 
     One aggregate per entity gives n, the means and the within-entity co-moments
     (``covar_pop * n``, ``var_pop * n``: Spark's streaming co-moment updates, stable for series
     with a large level), and one aggregate over those per-entity rows gives the slope.
     """
-    s = list(sample)
-    n = F.count(F.lit(1))
-    per = train.groupBy(*s, entity).agg(
-        n.alias("n_train"),
-        F.avg(x).alias("_xbar"),
-        F.avg(y).alias("_ybar"),
-        (F.covar_pop(x, y) * n).alias("_sxy"),
-        (F.var_pop(x) * n).alias("_sxx"),
-    )
+    per = train.groupBy(*sample, entity).agg(*_moments(x, y))
+    return _from_moments(per, entity, list(sample))
+
+
+def fit_at_origins(
+    rows: DataFrame,
+    origins: DataFrame,
+    known_after: int,
+    period: str = "year",
+    entity: str = "country_code",
+    x: str = "gdp_lag1",
+    y: str = "gdpv_annpct",
+    sample: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """``fit`` for every origin, on the rows whose period lies at least ``known_after`` before it.
+
+    ``origins`` is a short list with one column ``origin``, which leads the sample keys of the result. Running
+    moments are computed once for each entity; each holds from its row's period to the next row's, and an origin
+    reads off the one that holds then. No training row is repeated for later origins.
+    """
+    s = ["origin", *sample]
+    in_time = Window.partitionBy(*sample, entity).orderBy(period)
+    running = rows.select(*sample, entity, period, *_moments(x, y, in_time)).dropDuplicates([*sample, entity, period])
+    running = running.withColumn("_until", F.lead(period).over(in_time))
+    latest = F.col("origin") - known_after
+    holds = (F.col(period) <= latest) & (F.col("_until").isNull() | (latest < F.col("_until")))
+    per = running.join(F.broadcast(origins.distinct()), holds)
+    return _from_moments(per, entity, s)
+
+
+def _from_moments(per: DataFrame, entity: str, s: list[str]) -> tuple[DataFrame, DataFrame]:
     sums = per.groupBy(*s).agg(
         F.sum("_sxy").alias("_sxy"),
         F.sum("_sxx").alias("_sxx"),
@@ -50,14 +88,13 @@ def fit(
     )
     slope = F.when(F.col("_sxx") != 0, F.col("_sxy") / F.col("_sxx"))
     global_fit = sums.select(*s, slope.alias("slope"), "_mx", "_my").select(
-        *s, "slope", (F.col("_my") - F.col("slope") * F.col("_mx")).alias("pooled_intercept")
+        *s, "slope", (F.col("_my") - F.col("slope") * F.col("_mx")).alias("pooled_intercept"), F.col("_my").alias("pooled_mean")
     )
-    per_entity = (
-        per.crossJoin(F.broadcast(global_fit)) if not s else per.join(F.broadcast(global_fit), s)
-    ).select(
+    shared = F.broadcast(global_fit.drop("pooled_mean"))
+    per_entity = (per.join(shared, s) if s else per.crossJoin(shared)).select(
         *s, entity, "n_train", "slope",
         (F.col("_ybar") - F.col("slope") * F.col("_xbar")).alias("intercept"),
-        "pooled_intercept",
+        "pooled_intercept", F.col("_ybar").alias("mean"),
     )
     return per_entity, global_fit
 

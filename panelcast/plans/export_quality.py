@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.periods import is_quarter, quarter_end
 from panelcast.functions.values import parse_obs_value, safe_ratio
-from panelcast.plans.quarterly_sql import PARSED_VALUE
 from panelcast.sources import sinks
 from panelcast.sources.tables import QNA_CELL, SCHEMAS, read_table
 
@@ -136,65 +135,3 @@ def approx_series_count(spark: SparkSession, base_dir: str, rsd: float = 0.01) -
         F.approx_count_distinct(series, rsd).alias("n_series_approx"),
         F.count(F.lit(1)).alias("n_rows"),
     )
-
-
-OBS_QUARANTINE_SQL = f"""
-SELECT * FROM (
-  SELECT {", ".join(QNA_COLUMNS)},
-         CASE WHEN NOT coalesce(regexp_full_match(TIME_PERIOD, '[0-9]{{4}}-Q[1-4]'), false) THEN 'bad_period'
-              WHEN {PARSED_VALUE} IS NULL THEN 'bad_value' END AS reason
-  FROM qna_obs
-) WHERE reason IS NOT NULL
-"""
-
-_CELL = ", ".join(QNA_CELL)
-
-DUPLICATE_CELLS_SQL = f"""
-SELECT {_CELL}, count(*) AS n_rows, count(DISTINCT {PARSED_VALUE}) AS n_values,
-       min(LAST_UPDATE) AS first_update, max(LAST_UPDATE) AS last_update
-FROM qna_obs WHERE regexp_full_match(TIME_PERIOD, '[0-9]{{4}}-Q[1-4]')
-GROUP BY {_CELL} HAVING count(*) > 1
-"""
-
-CELL_REVISIONS_SQL = f"""
-WITH v AS (
-  SELECT {_CELL}, LAST_UPDATE, {PARSED_VALUE} AS value FROM qna_obs
-  WHERE regexp_full_match(TIME_PERIOD, '[0-9]{{4}}-Q[1-4]')
-), r AS (SELECT * FROM v WHERE value IS NOT NULL),
-b AS (SELECT {_CELL}, LAST_UPDATE, avg(value) AS v FROM r GROUP BY ALL),
-c AS (
-  SELECT {_CELL}, count(*) AS n_rel, arg_min(v, LAST_UPDATE) AS v_first, arg_max(v, LAST_UPDATE) AS v_last
-  FROM b GROUP BY {_CELL}
-)
-SELECT REF_AREA, TRANSACTION, count(*) AS n_revised, avg(abs(v_last - v_first)) AS mean_abs_revision,
-       max(abs(v_last - v_first)) AS max_abs_revision
-FROM c WHERE n_rel >= 2 GROUP BY 1, 2
-"""
-
-REVISION_BY_VINTAGE_SQL = f"""
-WITH r AS (
-  SELECT {_CELL}, LAST_UPDATE, avg({PARSED_VALUE}) AS v FROM qna_obs
-  WHERE regexp_full_match(TIME_PERIOD, '[0-9]{{4}}-Q[1-4]') AND LAST_UPDATE IS NOT NULL
-  GROUP BY ALL HAVING avg({PARSED_VALUE}) IS NOT NULL
-), f AS (
-  SELECT {_CELL}, arg_min(v, LAST_UPDATE) AS v_first, min(LAST_UPDATE) AS first_update
-  FROM r GROUP BY ALL
-), l AS (
-  SELECT r.TRANSACTION, r.v, f.v_first,
-         CAST(floor(datediff('day',
-           last_day(make_date(CAST(substr(r.TIME_PERIOD, 1, 4) AS INT), CAST(substr(r.TIME_PERIOD, 7, 1) AS INT) * 3, 1)),
-           CAST(r.LAST_UPDATE AS DATE)) / 365.25) AS INT) AS years_after_period,
-         CASE WHEN f.v_first <> 0 THEN 100.0 * (r.v - f.v_first) / abs(f.v_first) END AS pct
-  FROM r JOIN f ON {" AND ".join(f"r.{c} IS NOT DISTINCT FROM f.{c}" for c in QNA_CELL)}
-  WHERE r.LAST_UPDATE > f.first_update
-)
-SELECT TRANSACTION, years_after_period, count(*) AS n_releases, count(pct) AS n_with_pct,
-       avg(pct) AS mean_revision_pct, avg(abs(pct)) AS mean_abs_revision_pct,
-       max(abs(pct)) AS max_abs_revision_pct
-FROM l GROUP BY 1, 2
-"""
-
-SERIES_COUNT_EXACT_SQL = f"""
-SELECT REF_AREA, count(DISTINCT ({", ".join(SERIES)})) AS n_series_exact, count(*) AS n_rows
-FROM qna_obs GROUP BY 1
-"""

@@ -8,6 +8,8 @@ indicator is the exception: later releases replace earlier ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,13 @@ CLI_DIMS = {"MEASURE": "LI", "ADJUSTMENT": "AA", "TRANSFORMATION": "IX", "FREQ":
 
 KEY = ["country_code", "year_quarter"]
 
+# A further choice of export rows (by area or release time), made before any value is read.
+Rows = Callable[[DataFrame], DataFrame]
+
+
+def all_rows(obs: DataFrame) -> DataFrame:
+    return obs
+
 
 def _long(df: DataFrame, series_col: str) -> DataFrame:
     return df.select(
@@ -49,16 +58,18 @@ def _long(df: DataFrame, series_col: str) -> DataFrame:
     )
 
 
-def qna_levels_long(spark: SparkSession, base_dir: str, transactions: list[str]) -> DataFrame:
+def qna_levels_long(
+    spark: SparkSession, base_dir: str, transactions: list[str], rows_of: Rows = all_rows
+) -> DataFrame:
     """Long rows (country_code, year_quarter, series, value) of quarterly volume levels."""
     obs = read_table(spark, base_dir, "qna_obs")
     rows = obs.filter(
         dimension_filter({"TRANSACTION": transactions, **LEVEL_DIMS}) & is_quarter("TIME_PERIOD")
     )
-    return _long(rows, "TRANSACTION")
+    return _long(rows_of(rows), "TRANSACTION")
 
 
-def published_growth_long(spark: SparkSession, base_dir: str) -> DataFrame:
+def published_growth_long(spark: SparkSession, base_dir: str, rows_of: Rows = all_rows) -> DataFrame:
     """Long rows of published gdp growth (price base, sector, frequency and unit left open)."""
     obs = read_table(spark, base_dir, "qna_growth_obs")
     rows = obs.filter(
@@ -67,10 +78,10 @@ def published_growth_long(spark: SparkSession, base_dir: str) -> DataFrame:
         )
         & is_quarter("TIME_PERIOD")
     )
-    return _long(rows, "TRANSFORMATION")
+    return _long(rows_of(rows), "TRANSFORMATION")
 
 
-def key_indicators_long(spark: SparkSession, base_dir: str) -> DataFrame:
+def key_indicators_long(spark: SparkSession, base_dir: str, rows_of: Rows = all_rows) -> DataFrame:
     """Long rows of quarterly key indicators, only correctly paired measure and unit."""
     obs = read_table(spark, base_dir, "kei_obs")
     rows = obs.filter(
@@ -78,7 +89,7 @@ def key_indicators_long(spark: SparkSession, base_dir: str) -> DataFrame:
         & pairs_filter(["MEASURE", "UNIT_MEASURE"], KEY_INDICATOR_PAIRS)
         & is_quarter("TIME_PERIOD")
     )
-    return _long(rows, "MEASURE")
+    return _long(rows_of(rows), "MEASURE")
 
 
 def _wide(long: DataFrame, columns: dict[str, str], spark: SparkSession, base_dir: str) -> DataFrame:

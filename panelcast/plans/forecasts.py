@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import fixed_effects as fe
 from panelcast.operators.metrics import accuracy, episode, metrics, winners, with_cuts
-from panelcast.plans.annual import CUTOFF_YEAR, LAG_FEATURES, annual_feature_frame
+from panelcast.plans.annual import CUTOFF_YEAR, LAG_FEATURES, annual_feature_frame, annual_panel
 from panelcast.sources import sinks
 from panelcast.sources.tables import read_table
 
@@ -168,19 +168,21 @@ def ar1_robustness(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN
     return res
 
 
+def _origins(spark: SparkSession, origins: Sequence[int]) -> DataFrame:
+    return spark.createDataFrame([(int(y),) for y in sorted(set(origins))], "origin int")
+
+
 def rolling_origin_backtest(
     spark: SparkSession, base_dir: str, origins: Sequence[int] = DEFAULT_ORIGINS
 ) -> DataFrame:
     """Refit at each origin year on earlier years only and forecast the origin year.
 
-    The origin list is a parameter; rows are paired with the origins they train or test for by a
-    broadcast range condition, and all fits run as one grouped plan keyed by origin.
+    The origin list is a parameter. Every origin reads its fit off one pass of running moments per area.
     """
     feats = annual_feature_frame(spark, base_dir)
-    o = F.broadcast(spark.createDataFrame([(int(y),) for y in origins], "origin int").distinct())
-    train = feats.join(o, F.col("year") < F.col("origin"))
-    test = feats.join(o, F.col("year") == F.col("origin"))
-    per_entity, global_fit = fe.fit(train, sample=["origin"])
+    o = _origins(spark, origins)
+    per_entity, global_fit = fe.fit_at_origins(feats, o, known_after=1)
+    test = feats.join(F.broadcast(o), F.col("year") == F.col("origin"))
     pred = fe.predict(test, per_entity, global_fit, sample=["origin"])
     return pred.select(
         "origin", "country_code", F.col("gdpv_annpct").alias("actual"), F.col("ar1_pred").alias("pred"),
@@ -203,6 +205,54 @@ def backtest_accuracy(
     )
 
 
+def horizon_pairs(panel: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """Growth in a year (``y``) beside growth exactly ``horizon`` calendar years earlier (``x``), where both exist."""
+    known = panel.select("country_code", "year", F.col("gdpv_annpct").alias("y")).filter("y IS NOT NULL")
+    steps = F.explode(F.array(*[F.lit(int(h)) for h in sorted(set(horizons))])).alias("horizon")
+    earlier = known.select("country_code", "year", F.col("y").alias("x"), steps)
+    earlier = earlier.withColumn("year", F.col("year") + F.col("horizon"))
+    return earlier.join(known, ["country_code", "year"]).select("horizon", "country_code", "year", "x", "y")
+
+
+def multi_horizon_forecasts(spark: SparkSession, pairs: DataFrame, origins: Sequence[int]) -> DataFrame:
+    """Direct forecasts of ``horizon`` years after each origin, fitted on the pairs known at the origin."""
+    o, keys = _origins(spark, origins), ["origin", "horizon"]
+    per_area, overall = fe.fit_at_origins(pairs, o, known_after=0, x="x", y="y", sample=["horizon"])
+    ahead = pairs.join(F.broadcast(o), F.col("year") == F.col("origin") + F.col("horizon"))
+    pred = fe.predict(ahead, per_area, overall, x="x", sample=keys).filter("ar1_pred IS NOT NULL")
+    means = per_area.select(*keys, "country_code", "mean")
+    naive = pred.join(means, [*keys, "country_code"], "left").join(F.broadcast(overall.select(*keys, "pooled_mean")), keys)
+    return naive.select(
+        *keys, "country_code", "year", F.col("y").alias("actual"), F.col("ar1_pred").alias("pred"),
+        F.coalesce("mean", "pooled_mean").alias("naive"),
+    )
+
+
+def horizon_accuracy(forecasts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Errors of forecasts beside those of forecasting the mean; ``skill`` is the share of squared error saved."""
+    error, naive = F.col("pred") - F.col("actual"), F.col("naive") - F.col("actual")
+    found = forecasts.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(naive * naive)).alias("rmse_naive"),
+    )
+    ratio = F.col("rmse") / F.col("rmse_naive")
+    return found.withColumn("skill", F.when(F.col("rmse_naive") != 0, 1 - ratio * ratio))
+
+
+def multi_horizon_backtest(
+    spark: SparkSession, base_dir: str, origins: Sequence[int] = range(2016, 2027), horizons: Sequence[int] = (1, 2, 3)
+) -> DataFrame:
+    """How the error of the fixed-effects autoregression grows with the years ahead, by origin and horizon.
+
+    Writes the single forecasts and a report for each horizon over all origins. Forecasts of an origin use no later year.
+    """
+    out = sinks.run_dir(spark, "multi-horizon")
+    forecasts = multi_horizon_forecasts(spark, horizon_pairs(annual_panel(spark, base_dir), horizons), origins)
+    written = spark.read.schema(forecasts.schema).parquet(sinks.write_parquet(forecasts, f"{out}/forecasts"))
+    sinks.write_parquet(horizon_accuracy(written, ["horizon"]), f"{out}/by_horizon")
+    return horizon_accuracy(written, ["origin", "horizon"])
+
+
 def scale_unit_std(spark: SparkSession, base_dir: str, cutoff: int = CUTOFF_YEAR) -> DataFrame:
     """Lag features divided by their training-years sample standard deviation (no centring)."""
     feats = annual_feature_frame(spark, base_dir)

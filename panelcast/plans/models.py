@@ -8,6 +8,10 @@ instead of replaying the panel plan, and the fitted pipeline only ever sees trai
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -91,6 +95,54 @@ def gbt_cv_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return scores
 
 
+def score_in_time_order(
+    train: DataFrame, valid_years: Sequence[int], depths: Sequence[int], step_size: float, rounds: int, at_once: int = 4
+) -> list[tuple[int, int, float, int, int, float]]:
+    """Error of every depth on each year, by models that are fitted, index and scaling included, on earlier years only.
+
+    Returns (valid_year, max_depth, step_size, n_train, n_valid, rmse) where both sides have rows.
+    """
+    sizes = {r["year"]: r["count"] for r in train.groupBy("year").count().collect()}
+    evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse")
+
+    def score(year: int, depth: int) -> tuple[int, int, float, int, int, float]:
+        model = gbt_pipeline(depth, step_size, rounds).fit(train.filter(F.col("year") < year))
+        rmse = evaluator.evaluate(model.transform(train.filter(F.col("year") == year)))
+        return year, depth, step_size, sum(n for y, n in sizes.items() if y < year), sizes[year], rmse
+
+    tasks = [(y, d) for y in sorted(set(valid_years)) if y in sizes and min(sizes) < y for d in sorted(set(depths))]
+    run = inheritable_thread_target(train.sparkSession)(score)
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(lambda task: run(*task), tasks))
+
+
+def gbt_expanding_cv(
+    spark: SparkSession,
+    base_dir: str,
+    valid_years: Sequence[int] = (2016, 2017, 2018),
+    depths: Sequence[int] = (3, 5),
+    step_size: float = 0.1,
+    rounds: int = 100,
+) -> DataFrame:
+    """Choose the depth of the boosted trees by validation in time order.
+
+    One row for each validated year and depth; ``is_best`` marks the depth with the lowest mean error over its years
+    (ties: the smaller). The best depth is fitted again on all training years and written as a model. Without any
+    year to validate there are no rows and no model.
+    """
+    out = sinks.run_dir(spark, "gbt-expanding-cv")
+    train, _ = write_split(annual_feature_frame(spark, base_dir), out)
+    scores = score_in_time_order(train, valid_years, depths, step_size, rounds)
+    errors: dict[int, list[float]] = {}
+    for _, depth, _, _, _, rmse in scores:
+        errors.setdefault(depth, []).append(rmse)
+    best = min(errors, key=lambda depth: (sum(errors[depth]) / len(errors[depth]), depth), default=None)
+    if best is not None:
+        gbt_pipeline(best, step_size, rounds).fit(train).write().save(f"{out}/best_model")
+    schema = "valid_year int, max_depth int, step_size double, n_train long, n_valid long, rmse double, is_best boolean"
+    return spark.createDataFrame([(*s, s[1] == best) for s in scores], schema)
+
+
 def importances(spark: SparkSession, base_dir: str, model: PipelineModel) -> DataFrame:
     """Feature importances of the fitted trees with readable labels and ranks."""
     values = model.stages[-1].featureImportances.toArray().tolist()
@@ -158,7 +210,7 @@ def evaluation_document(spark: SparkSession, base_dir: str, out: str) -> DataFra
 
     doc = (
         overall.agg(metric_map().alias("models"))
-        .crossJoin(imp.agg(F.map_from_entries(F.collect_list(F.struct("feature", "importance"))).alias("feature_importance")))
+        .crossJoin(imp.agg(F.map_from_entries(F.collect_list(F.struct("label", "importance"))).alias("feature_importance")))
         .crossJoin(
             scores.agg(
                 F.max_by(F.struct(F.col("max_depth").alias("maxDepth"), F.col("step_size").alias("stepSize")), F.col("is_best").cast("int")).alias("best_hyperparams"),

@@ -20,6 +20,8 @@ from panelcast.plans.extract import (
     KEY,
     KEY_INDICATORS,
     PUBLISHED_GROWTH,
+    Rows,
+    all_rows,
     component_levels,
     gdp_level_series,
     key_indicators_long,
@@ -52,18 +54,24 @@ PANEL_COLUMNS = [
 ]
 
 
-def quarterly_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+def panel_series_long(spark: SparkSession, base_dir: str, rows_of: Rows = all_rows) -> DataFrame:
+    """Rows of all three exports that feed the panel: country_code, year_quarter, series, value."""
+    return (
+        qna_levels_long(spark, base_dir, list({**GDP_LEVEL, **COMPONENT_LEVELS}), rows_of)
+        .unionByName(published_growth_long(spark, base_dir, rows_of))
+        .unionByName(key_indicators_long(spark, base_dir, rows_of))
+    )
+
+
+def quarterly_panel(spark: SparkSession, base_dir: str, rows_of: Rows = all_rows) -> DataFrame:
     """Lazy plan of the wide area-quarter panel (19 columns, key country_code, year_quarter).
 
     Rows: keys with a gdp or component level (the full outer join of the two); indicators and
     published growth are attached where present and add no rows. Growth is positional per area.
+    ``rows_of`` narrows the export rows, for a panel of some areas or of an earlier time.
     """
     series = {**GDP_LEVEL, **COMPONENT_LEVELS, **KEY_INDICATORS, **PUBLISHED_GROWTH}
-    long = (
-        qna_levels_long(spark, base_dir, list({**GDP_LEVEL, **COMPONENT_LEVELS}))
-        .unionByName(published_growth_long(spark, base_dir))
-        .unionByName(key_indicators_long(spark, base_dir))
-    )
+    long = panel_series_long(spark, base_dir, rows_of)
     wide = keep_areas(pivot_mean(long, KEY, "series", "value", series), in_scope_areas(spark, base_dir))
     has_level = F.col(LEVEL_COLUMNS[0]).isNotNull()
     for c in LEVEL_COLUMNS[1:]:

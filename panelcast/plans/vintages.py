@@ -7,11 +7,10 @@ compared with the growth the office published, also as known on ``v``. The summa
 and measure shows how far first and early releases of the two exports disagreed, compared with
 the gaps in the latest data.
 
-Plan shape: releases are reduced to one row per (cell, release) by a hash aggregate, paired with
-the broadcast list of vintage dates they are visible on, and reduced again to the latest release
-per (vintage, area, quarter) with ``max_by`` — no window over raw rows. The growth window runs per
-(vintage, area), whose rows are bounded by the calendar. Work grows with releases times vintages,
-so the vintage list is a parameter.
+Plan shape: every release of a cell holds from its own date until the next one's. A growth figure is a join
+of intervals: the level, the level one or four quarters earlier and the published figure, where all three
+overlap. That gives about one row for each release, however many vintages there are; the vintages within its
+interval are only counted in, in an aggregate that combines before the shuffle.
 """
 
 from __future__ import annotations
@@ -27,13 +26,12 @@ from panelcast.functions.values import parse_obs_value
 from panelcast.operators.reshape import dimension_filter, keep_areas
 from panelcast.operators.timeseries import simple_growth
 from panelcast.plans.extract import LEVEL_DIMS
-from panelcast.plans.quarterly_sql import IN_SCOPE, LEVEL_FILTER, PARSED_VALUE, QUARTER_OK
 from panelcast.sources.tables import in_scope_areas, read_table
 
 TOLERANCE_PP = 0.1
 
-# (measure, computed column, published column)
-VINTAGE_CHECKS = [("qq_simple", "gdpv_qq_simple", "g1"), ("yy", "gdpv_yy_computed", "gy")]
+# (measure, published series, quarters back)
+VINTAGE_CHECKS = [("qq_simple", "G1", 1), ("yy", "GY", 4)]
 
 
 def yearly_vintages(first_year: int = 1995, last_year: int = 2026, month: int = 6, day: int = 30) -> list[date]:
@@ -72,29 +70,38 @@ def _releases(spark: SparkSession, base_dir: str) -> DataFrame:
     return keep_areas(releases, in_scope_areas(spark, base_dir))
 
 
-def vintage_panels(spark: SparkSession, base_dir: str, vintages: Sequence[date]) -> DataFrame:
-    """Per vintage, area and quarter: the gdp level, computed and published growth known then."""
-    vs = F.broadcast(spark.createDataFrame([(v,) for v in vintages], "vintage date"))
-    seen = _releases(spark, base_dir).join(vs, F.to_date("LAST_UPDATE") <= F.col("vintage"))
+def release_intervals(releases: DataFrame) -> DataFrame:
+    """Each release with the dates ``since`` (inclusive) and ``until`` (exclusive) between which it was the latest.
 
-    def latest(series: str) -> Column:
-        return F.max_by("value", F.when(F.col("series") == series, F.col("LAST_UPDATE"))).alias(
-            "level" if series == "level" else series.lower()
+    Of several releases on one day the last one counts.
+    """
+    cell = Window.partitionBy("country_code", "year_quarter", "series").orderBy("LAST_UPDATE")
+    following = F.to_date(F.lead("LAST_UPDATE").over(cell))
+    return releases.select(
+        "country_code", quarter_index("year_quarter").alias("idx"), "series", "value",
+        F.to_date("LAST_UPDATE").alias("since"), F.coalesce(following, F.lit(date.max)).alias("until"),
+    ).filter("since < until")
+
+
+def growth_intervals(intervals: DataFrame, published: str, back: int) -> DataFrame:
+    """Computed and published growth over ``back`` quarters, for the time in which no part of either changed."""
+
+    def part(series: str, name: str, later: int = 0) -> DataFrame:
+        rows = intervals.filter(F.col("series") == series)
+        return rows.select(
+            "country_code", (F.col("idx") + later).alias("idx"), F.col("value").alias(name),
+            F.struct("since", "until").alias(f"{name}_time"),
         )
 
-    wide = seen.groupBy("vintage", "country_code", "year_quarter").agg(
-        latest("level"), latest("G1"), latest("GY")
-    ).withColumn("_idx", quarter_index("year_quarter"))
-    # The level exactly k quarters earlier: a range frame on the quarter index, so a missing
-    # quarter gives NULL rather than an older one.
-    w = Window.partitionBy("vintage", "country_code").orderBy("_idx")
-    prev1 = F.first("level").over(w.rangeBetween(-1, -1))
-    prev4 = F.first("level").over(w.rangeBetween(-4, -4))
-    return wide.select(
-        "vintage", "country_code", "year_quarter", "level",
-        simple_growth(F.col("level"), prev1).alias("gdpv_qq_simple"),
-        simple_growth(F.col("level"), prev4).alias("gdpv_yy_computed"),
-        "g1", "gy",
+    parts = ["level", "earlier", "published"]
+    joined = part("level", "level").join(part("level", "earlier", back), ["country_code", "idx"])
+    joined = joined.join(part(published, "published"), ["country_code", "idx"])
+    since, until = (
+        pick(*[F.col(f"{p}_time")[end] for p in parts]) for pick, end in ((F.greatest, "since"), (F.least, "until"))
+    )
+    growth = simple_growth(F.col("level"), F.col("earlier"))
+    return joined.select(growth.alias("computed"), "published", since.alias("since"), until.alias("until")).filter(
+        "since < until AND computed IS NOT NULL"
     )
 
 
@@ -109,17 +116,15 @@ def vintage_reconciliation(
     One row for every vintage and measure, also when nothing could be compared on that date.
     """
     vintages = sorted(set(DEFAULT_VINTAGES if vintages is None else vintages))
-    panels = vintage_panels(spark, base_dir, vintages)
-    pairs = F.array(
-        *[
-            F.struct(F.lit(m).alias("measure"), F.col(c).alias("computed"), F.col(p).alias("published"))
-            for m, c, p in VINTAGE_CHECKS
-        ]
-    )
-    long = panels.select("vintage", F.inline(pairs))
-    diff = F.abs(F.col("computed") - F.col("published"))
-    cells = long.filter(F.col("computed").isNotNull() & F.col("published").isNotNull()).select(
-        "vintage", "measure", diff.alias("abs_diff_pp")
+    intervals = release_intervals(_releases(spark, base_dir))
+    found = [
+        growth_intervals(intervals, published, back).select(F.lit(measure).alias("measure"), "*")
+        for measure, published, back in VINTAGE_CHECKS
+    ]
+    dates = F.array(*map(F.lit, vintages)).cast("array<date>")
+    cells = found[0].unionByName(found[1]).select(
+        F.explode(F.filter(dates, lambda v: (v >= F.col("since")) & (v < F.col("until")))).alias("vintage"),
+        "measure", F.abs(F.col("computed") - F.col("published")).alias("abs_diff_pp"),
     )
     agg = cells.groupBy("vintage", "measure").agg(
         F.count(F.lit(1)).alias("n_total"),
@@ -143,58 +148,3 @@ def vintage_reconciliation(
         "mean_abs_diff_pp", "max_abs_diff_pp",
         F.lit(float(tolerance_pp)).alias("tolerance_pp"),
     )
-
-
-def vintage_reconciliation_sql(vintages: Sequence[date] = DEFAULT_VINTAGES, tolerance_pp: float = TOLERANCE_PP) -> str:
-    """Reference SQL (DuckDB dialect) of ``vintage_reconciliation``, for the tests."""
-    dates = ", ".join(f"DATE '{v.isoformat()}'" for v in vintages)
-    idx = "CAST(substr(year_quarter, 1, 4) AS INT) * 4 + CAST(substr(year_quarter, 7, 1) AS INT) - 1"
-
-    def growth(back: int) -> str:
-        return f"CASE WHEN p{back}.level <> 0 THEN (a.level / p{back}.level - 1) * 100 END"
-
-    def join(back: int) -> str:
-        return (
-            f"LEFT JOIN w p{back} ON p{back}.vintage = a.vintage AND "
-            f"p{back}.country_code = a.country_code AND p{back}.idx = a.idx - {back}"
-        )
-
-    return f"""
-WITH r0 AS (
-  SELECT REF_AREA AS country_code, TIME_PERIOD AS year_quarter, 'level' AS series, LAST_UPDATE,
-         {PARSED_VALUE} AS value
-  FROM qna_obs
-  WHERE TRANSACTION = 'B1GQ' AND {LEVEL_FILTER} AND {QUARTER_OK} AND {IN_SCOPE} AND LAST_UPDATE IS NOT NULL
-  UNION ALL
-  SELECT REF_AREA, TIME_PERIOD, TRANSFORMATION, LAST_UPDATE, {PARSED_VALUE}
-  FROM qna_growth_obs
-  WHERE TRANSACTION = 'B1GQ' AND ADJUSTMENT = 'Y' AND TRANSFORMATION IN ('G1', 'GY')
-    AND {QUARTER_OK} AND {IN_SCOPE} AND LAST_UPDATE IS NOT NULL
-), r AS (
-  SELECT country_code, year_quarter, series, LAST_UPDATE, avg(value) AS value
-  FROM r0 GROUP BY ALL HAVING avg(value) IS NOT NULL
-), v AS (SELECT unnest([{dates}]) AS vintage),
-w AS (
-  SELECT v.vintage, r.country_code, r.year_quarter, {idx} AS idx,
-         arg_max(r.value, CASE WHEN r.series = 'level' THEN r.LAST_UPDATE END) AS level,
-         arg_max(r.value, CASE WHEN r.series = 'G1' THEN r.LAST_UPDATE END) AS g1,
-         arg_max(r.value, CASE WHEN r.series = 'GY' THEN r.LAST_UPDATE END) AS gy
-  FROM r JOIN v ON CAST(r.LAST_UPDATE AS DATE) <= v.vintage
-  GROUP BY 1, 2, 3
-), g AS (
-  SELECT a.vintage, {growth(1)} AS qq, {growth(4)} AS yy, a.g1, a.gy
-  FROM w a {join(1)} {join(4)}
-), l AS (
-  SELECT vintage, 'qq_simple' AS measure, abs(qq - g1) AS d FROM g WHERE qq IS NOT NULL AND g1 IS NOT NULL
-  UNION ALL
-  SELECT vintage, 'yy', abs(yy - gy) FROM g WHERE yy IS NOT NULL AND gy IS NOT NULL
-), m AS (SELECT vintage, measure FROM v CROSS JOIN (VALUES ('qq_simple'), ('yy')) t(measure))
-SELECT m.vintage, m.measure, count(l.d) AS n_total, count_if(l.d > {float(tolerance_pp)}) AS n_breach,
-       CASE WHEN count(l.d) > 0 THEN round(count_if(l.d > {float(tolerance_pp)}) / count(l.d), 4) END AS share_breach,
-       avg(l.d) AS mean_abs_diff_pp, max(l.d) AS max_abs_diff_pp, {float(tolerance_pp)} AS tolerance_pp
-FROM m LEFT JOIN l ON l.vintage = m.vintage AND l.measure = m.measure
-GROUP BY 1, 2
-"""
-
-
-VINTAGE_RECONCILIATION_SQL = vintage_reconciliation_sql()

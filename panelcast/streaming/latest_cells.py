@@ -23,7 +23,6 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from panelcast.functions.periods import is_quarter
 from panelcast.functions.values import parse_obs_value
-from panelcast.plans.quarterly_sql import PARSED_VALUE
 from panelcast.sources import sinks
 from panelcast.sources.tables import QNA_CELL, SCHEMAS, table_path
 
@@ -183,14 +182,3 @@ def latest_cell_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # What the current-values table holds once every row has arrived (DuckDB dialect).
-LATEST_CELLS_SQL = f"""
-WITH v AS (
-  SELECT {", ".join(QNA_CELL)}, LAST_UPDATE, {PARSED_VALUE} AS value FROM qna_obs
-  WHERE regexp_full_match(TIME_PERIOD, '[0-9]{{4}}-Q[1-4]')
-), n AS (SELECT {", ".join(QNA_CELL)}, count(*) AS n_rows FROM v GROUP BY ALL),
-l AS (SELECT {", ".join(QNA_CELL)}, max(LAST_UPDATE) AS lu FROM v WHERE value IS NOT NULL GROUP BY ALL)
-SELECT {", ".join(f"l.{c}" for c in QNA_CELL)}, avg(v.value) AS value, l.lu AS last_update, max(n.n_rows) AS n_rows
-FROM l JOIN v USING ({", ".join(QNA_CELL)}) JOIN n USING ({", ".join(QNA_CELL)})
-WHERE v.LAST_UPDATE = l.lu AND v.value IS NOT NULL
-GROUP BY ALL
-"""

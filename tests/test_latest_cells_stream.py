@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from panelcast.sources.tables import QNA_CELL, read_table
 from panelcast.streaming.latest_cells import (
-    LATEST_CELLS_SQL,
     CurrentValuesTable,
     current_values,
     latest_cell_stream,
     start_latest_cells,
 )
+from panelcast.streaming.latest_cells_sql import LATEST_CELLS_SQL
 from tests.helpers import assert_same, sql_frame
 
 

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from panelcast.plans import vintages as V
+from panelcast.plans.vintages_sql import VINTAGE_RECONCILIATION_SQL
 from tests.helpers import assert_same, sql_frame
 
 
@@ -15,7 +16,7 @@ from tests.helpers import assert_same, sql_frame
 def test_matches_sql(spark, request, which):
     base = request.getfixturevalue(which)
     got = V.vintage_reconciliation(spark, base)
-    assert_same(got, sql_frame(base, V.VINTAGE_RECONCILIATION_SQL), ["vintage", "measure"])
+    assert_same(got, sql_frame(base, VINTAGE_RECONCILIATION_SQL), ["vintage", "measure"])
 
 
 def _write(spark, folder, name, rows, schema):
