@@ -31,20 +31,23 @@ FEATURES = [INDEX, *LAG_FEATURES]
 SEED = 42
 
 
-def _prep_stages() -> list:
+def _prep_stages(columns: Sequence[str] = LAG_FEATURES) -> list:
     return [
         StringIndexer(inputCol="country_code", outputCol=INDEX, handleInvalid="keep"),
-        VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="skip"),
+        VectorAssembler(inputCols=[INDEX, *columns], outputCol="raw_features", handleInvalid="skip"),
         StandardScaler(inputCol="raw_features", outputCol="features", withStd=True, withMean=False),
     ]
 
 
-def gbt_pipeline(max_depth: int = 4, step_size: float = 0.1, max_iter: int = 100) -> Pipeline:
+def gbt_pipeline(
+    max_depth: int = 4, step_size: float = 0.1, max_iter: int = 100, label: str = LABEL, columns: Sequence[str] = LAG_FEATURES
+) -> Pipeline:
+    """Boosted trees on an area index and the lag columns, scaled to unit deviation."""
     gbt = GBTRegressor(
-        labelCol=LABEL, featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
+        labelCol=label, featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
         stepSize=step_size, seed=SEED,
     )
-    return Pipeline(stages=[*_prep_stages(), gbt])
+    return Pipeline(stages=[*_prep_stages(columns), gbt])
 
 
 def rf_pipeline(num_trees: int = 100, max_depth: int = 5) -> Pipeline:

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from panelcast.plans import annual, extract, quarterly
+from panelcast.plans import annual, extract, forecasts, quarterly
 from panelcast.plans import quarterly_jobs as qj
 from panelcast.sources import sinks
 from panelcast.sources.tables import read_table
@@ -40,6 +40,25 @@ def test_annual_job_writes_csv_with_header(spark, small_dir):
     assert csv.count() == n
 
 
+def csv_beside(spark, table, name: str, csv: str):
+    """The CSV that a job wrote beside its table, in file order, with the table's types."""
+    root = sinks.local_path(table.inputFiles()[0]).rsplit(f"/{name}/", 1)[0]
+    files = sorted(f for f in os.listdir(f"{root}/{csv}") if f.endswith(".csv"))
+    return [r for f in files for r in spark.read.option("header", True).schema(table.schema).csv(f"{root}/{csv}/{f}").collect()]
+
+
+def test_feature_csv_holds_the_features(spark, small_dir):
+    features = annual.annual_feature_build(spark, small_dir)
+    written = csv_beside(spark, features, "features", "features_csv")
+    assert sorted(written) == sorted(features.collect()) and written
+
+
+def test_prediction_csv_is_sorted_by_area_and_year(spark, small_dir):
+    wide = forecasts.predictions_wide(spark, small_dir)
+    written = csv_beside(spark, wide, "wide", "wide_csv")
+    assert written == sorted(wide.collect(), key=lambda r: (r.country_code, r.year)) and written
+
+
 def test_run_folders_are_new_and_writes_never_overwrite(spark, small_dir):
     a, b = sinks.run_dir(spark, "job"), sinks.run_dir(spark, "job")
     assert a != b and not sinks.exists(a)
