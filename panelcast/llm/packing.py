@@ -8,12 +8,16 @@ padding.
 
 from __future__ import annotations
 
+import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,29 +27,45 @@ from tokenizers import Tokenizer
 from panelcast.llm.lineage import store
 from panelcast.sources.tables import read_table
 
-VOCABULARY = "byte_bpe_50k.json"
+VOCABULARY, RANKS = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
 END = 1
 
+# How the vocabulary's tokenizer splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Texts that only the slower of the two encoders takes: special tokens, and white space without end.
+UNUSUAL = re.compile(r"<\|endoftext\|>|\s{10000}")
+
 COUNTERS, DIMENSIONS, DEPTH, TIE_BITS = 4096, 4, 10, 12
 PROJECTION = np.random.default_rng(11).standard_normal((COUNTERS, DIMENSIONS)).astype(np.float32)
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-@lru_cache(maxsize=2)
-def byte_bpe(folder: str | None = None) -> Tokenizer:
-    """The byte-level BPE tokenizer in a folder of tokenizer files (default: ``TOKENIZER_DIR``).
+class Encoder(NamedTuple):
+    """Two encoders with one vocabulary, which give the same ids: a fast one, and one that takes every text."""
 
-    The string of a special token in a text becomes that token.
-    """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-    return Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    fast: tiktoken.Encoding
+    full: Tokenizer
 
+    def ids(self, text: str | None) -> np.ndarray:
+        """Ids of a text as 16-bit numbers, with the end token. The string of a special token becomes that token."""
+        text = text or ""
+        if UNUSUAL.search(text):
+            found = self.full.encode_batch_fast([text], add_special_tokens=False)[0].ids  # leaves out the offsets
+        else:
+            found = self.fast.encode_ordinary(text)
+        return np.array([*found, END], np.uint16)
 
-def token_ids(tokenizer: Tokenizer, text: str | None) -> np.ndarray:
-    """Ids of a text as 16-bit numbers, with the end token."""
-    encoded = tokenizer.encode_batch_fast([text or ""], add_special_tokens=False)[0]  # leaves out the offsets
-    return np.array([*encoded.ids, END], np.uint16)
+
+@lru_cache(maxsize=2)
+def byte_bpe(folder: str | None = None) -> Encoder:
+    """The byte-level BPE tokenizer in a folder of tokenizer files (default: ``TOKENIZER_DIR``)."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, RANKS), "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return Encoder(fast, Tokenizer.from_file(os.path.join(folder, VOCABULARY)))
 
 
 def hilbert_keys(points: np.ndarray, depth: int = DEPTH) -> np.ndarray:
@@ -87,9 +107,9 @@ def tokenize(folder: str | None):
 
     @F.pandas_udf(StructType(fields))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        tokenizer = byte_bpe(folder)
+        encoder = byte_bpe(folder)
         for texts in batches:
-            ids = [token_ids(tokenizer, t) for t in texts]
+            ids = list(map(encoder.ids, texts))
             yield pd.DataFrame({"key": curve_keys(ids), "tokens": [len(i) for i in ids], "ids": [i.tobytes() for i in ids]})
 
     return encode
@@ -139,7 +159,9 @@ def pack_documents(
     )
     total = encoded.agg(F.sum("tokens")).first()[0] or 0
     ranges = min(20_000, max(1, total // tokens_per_range))
-    inner = encoded.approxQuantile("key", [i / ranges for i in range(1, ranges)], 0.2 / ranges) if ranges > 1 else []
+    # One entry for every started 1000 tokens, so that ranges hold equal numbers of tokens, not of documents.
+    weighed = encoded.select("key", F.explode(F.sequence(F.lit(0), F.expr("tokens div 1000"))))
+    inner = weighed.approxQuantile("key", [i / ranges for i in range(1, ranges)], 0.2 / ranges) if ranges > 1 else []
     splits = [-float("inf"), *sorted(set(inner)), float("inf")]
     if len(splits) == 2:
         placed = encoded.withColumn("range", F.lit(0))
