@@ -131,16 +131,18 @@ def best_in_block(count: int):
     def search(queries: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or stored.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        stored = stored.sort_values("vec_id", ignore_index=True)
         q, v = np.stack(queries["vector"].to_numpy()), np.stack(stored["vector"].to_numpy())
         ids, own = stored["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
-        scores = np.where(own[:, None] == ids[None], -np.inf, (q @ v.T).round(12))
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-        row = np.repeat(np.arange(len(own)), best.shape[1])
-        pick = best.ravel()
+        scores = np.where(own[:, None] == ids[None], -np.inf, q @ v.T)
+        # The matrix product may round equal vectors apart, so whatever comes that close to the last place is scored anew.
+        last = np.partition(scores, -count, axis=1)[:, -count] if count < len(ids) else np.full(len(own), -np.inf)
+        blur = 1e-13 * np.linalg.norm(q, axis=1) * np.linalg.norm(v, axis=1).max()
+        row, pick = np.nonzero((scores >= (last - blur)[:, None]) & (scores > -np.inf))
         exact = (q[row] * v[pick]).sum(axis=1)
-        real = np.isfinite(scores[row, pick])
-        return pd.DataFrame({"query_id": own[row], "vec_id": ids[pick], "score": exact})[real]
+        order = np.lexsort((ids[pick], -exact, row))
+        row, pick, exact = row[order], pick[order], exact[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < count
+        return pd.DataFrame({"query_id": own[row], "vec_id": ids[pick], "score": exact})[best]
 
     return search
 
@@ -162,7 +164,8 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``; further columns are ignored. Nearness is the inner product
     in double precision; ties go to the smaller vec_id, and a query's own vec_id is no candidate. Vectors that
-    are NULL, zero, or hold a NULL or non-finite component take no part. A stored vector is filed in up to
+    are NULL, zero, or hold a NULL or non-finite component take no part; of vectors that share a vec_id the nearest
+    counts. A stored vector is filed in up to
     ``copies`` lists within ``copy_ratio`` of its closest; a query reads up to ``searched`` lists, or
     ``searched_share`` of all lists if those are more, within ``search_ratio``. Lists and their queries meet in
     groups of at most about ``block`` rows of either side.

@@ -54,6 +54,17 @@ def test_recall_with_many_more_lists_than_are_read(spark):
     assert hits / (200 * 20) >= 0.9
 
 
+def test_very_small_vectors_and_repeated_ids(spark):
+    vectors = np.random.default_rng(6).normal(size=(300, 8)) * 1e-7
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame([*rows, (5, [0.0, 1e-12] * 4)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.filter("vec_id % 20 = 0")).toPandas()
+    for query, rows in found.sort_values("rank").groupby("query_id"):
+        scores = (vectors * vectors[query]).sum(axis=1)
+        scores[query] = -np.inf
+        assert rows["vec_id"].tolist() == np.argsort(-scores, kind="stable")[:20].tolist()
+
+
 def test_odd_vectors_ties_and_few_candidates(spark):
     nan, inf = float("nan"), float("inf")
     rows = [
