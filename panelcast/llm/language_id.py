@@ -117,9 +117,13 @@ class LanguageModel(NamedTuple):
 
 def training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
     """At most ``per_language`` labelled texts of each language, picked by a hash of the text."""
-    order = Window.partitionBy("lang").orderBy("pick")
     ids = labelled.select("lang", F.xxhash64("text").alias("pick"))
-    chosen = ids.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_language)
+    # A threshold leaves about four times the rows wanted, so that no language is ranked as a whole.
+    # The shares are one row for each language, of which the model holds weights anyway.
+    shares = ids.groupBy("lang").agg((4e6 * per_language / F.approx_count_distinct("pick")).alias("millionths"))
+    few = ids.join(F.broadcast(shares), "lang").filter(F.pmod("pick", F.lit(1_000_000)) < F.col("millionths")).select("lang", "pick")
+    order = Window.partitionBy("lang").orderBy("pick")
+    chosen = few.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_language)
     picked = labelled.withColumn("pick", F.xxhash64("text")).join(
         F.broadcast(chosen.select("lang", "pick")), ["lang", "pick"], "left_semi"
     )
@@ -129,8 +133,8 @@ def training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
 def fit_languages(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
     """Fit both steps on texts (``text``, ``lang``) with a known language.
 
-    ``per_language`` bounds the distinct texts taken from each language; copies of a text taken count
-    as often as they occur. Missing texts and languages are left out. Without any label the model
+    ``per_language`` bounds the texts taken from each language; a text that occurs often counts once. Missing
+    texts and languages are left out, further columns ignored. Without any label the model
     knows no language and answers ``und``.
     """
     usable = labelled.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
@@ -211,8 +215,8 @@ def held_out(doc_id: Column) -> Column:
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of every document, learned from those not held out.
 
-    Returns doc_id, held_out, lang_pred and score. Only texts are looked at; a text that is missing or
-    has no letter is ``und``.
+    Returns doc_id, held_out, lang_pred and score, one row for each row of the table. Only texts are looked at;
+    a text that is missing or has no letter is ``und``.
     """
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang")
     model = fit_languages(docs.filter(~held_out(F.col("doc_id"))))
@@ -223,8 +227,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def keep_known_languages(docs: DataFrame, least_score: float = 0.2) -> DataFrame:
     """Documents whose text is in a language that the labelled ones teach, with all their columns.
 
-    Rejects texts without letters, those unlike every language taught, and those scored below ``least_score``. If no document is labelled,
-    nothing can be told apart and only the texts without letters go.
+    Rejects texts without letters, those unlike every language taught, and those scored below ``least_score``. If no
+    document is labelled, nothing can be told apart and only the texts without letters go. Repeated rows all stay or all go.
     """
     model = fit_languages(docs.filter(~held_out(F.col("doc_id"))))
     if model.families:
