@@ -138,14 +138,17 @@ def _signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
-def near_pairs(fingerprints: DataFrame, distance: int, sample_size: int = 1500) -> DataFrame:
+def near_pairs(fingerprints: DataFrame, distance: int, sample_size: int = 1500, rows_per_task: int = 500_000) -> DataFrame:
     """Pairs ``a`` < ``b`` of distinct fingerprints (column ``fingerprint``) that differ in at most ``distance`` bits.
 
-    The parts are planned on ``sample_size`` fingerprints; any plan finds every pair.
+    The parts are planned on ``sample_size`` fingerprints; any plan finds every pair. Each fingerprint is looked up in
+    many places, so they are spread over tasks that look up about ``rows_per_task`` each.
     """
     size = fingerprints.count()
     picked = fingerprints.orderBy(F.xxhash64("fingerprint")).limit(sample_size).collect()
     parts = plan_parts(np.array([r[0] for r in picked], np.int64).view(np.uint64), size, distance)
+    lookups = size * sum(1 + len(p.flips()) for p in parts)
+    fingerprints = fingerprints.repartition(1 + lookups // rows_per_task, "fingerprint")
     own = F.explode(F.array(*[F.struct(F.lit(i).alias("part"), F.lit(_signed(p.mask)).alias("mask")) for i, p in enumerate(parts)]))
     stored = fingerprints.select(F.col("fingerprint").alias("b"), own.alias("s")).select(
         "b", F.col("s.part").alias("part"), F.col("b").bitwiseAND(F.col("s.mask")).alias("value")
