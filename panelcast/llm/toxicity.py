@@ -88,7 +88,13 @@ def weigh(text: str | None, automaton: ahocorasick.Automaton) -> tuple[float, fl
             excused.append((start, end))
         elif length > best.get(start, (0,))[0]:
             best[start] = length, weight
-    total = sum(w for at, (_, w) in best.items() if not any(a <= at < b for a, b in excused))
+    excused.sort()
+    total, upto, phrase = 0.0, 0, 0  # both lists go by place, so one walk along the text compares them
+    for at in sorted(best):
+        while phrase < len(excused) and excused[phrase][0] <= at:
+            upto, phrase = max(upto, excused[phrase][1]), phrase + 1
+        if at >= upto:
+            total += best[at][1]
     return float(np.log1p(total)), 10 * total / max(10, folded.count(" ") - 1)
 
 
@@ -112,7 +118,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     return rows.select("text", "toxic", F.pmod(F.xxhash64("text"), F.lit(2)).alias("half"))
 
 
-def learn_entries(sample: DataFrame, least_share: float, least_odds: float, largest: int) -> Lexicon:
+def learn_entries(
+    sample: DataFrame, least_share: float, least_odds: float, largest: int, exceptions: tuple[str, ...]
+) -> Lexicon:
     """Lexicon of the entries that tell the toxic texts of a sample from the others."""
     size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = size.get(1, 0), size.get(0, 0)
@@ -127,7 +135,7 @@ def learn_entries(sample: DataFrame, least_share: float, least_odds: float, larg
         .orderBy(F.desc("weight"), "entry")
         .limit(largest)
     )
-    return Lexicon({r["entry"]: r["weight"] for r in heavy.collect()})
+    return Lexicon({r["entry"]: r["weight"] for r in heavy.collect()}, exceptions)
 
 
 def fit_lexicon(
@@ -137,19 +145,21 @@ def fit_lexicon(
     least_share: float = 0.03,
     least_odds: float = 4.0,
     largest: int = 5000,
+    exceptions: tuple[str, ...] = EXCEPTIONS,
 ) -> Lexicon:
     """Learn entries, weights and the score's curve from labelled documents.
 
     ``per_label`` bounds the documents taken for each label. An entry must occur in ``least_share`` of
     the toxic ones and be ``least_odds`` times likelier there; the ``largest`` heaviest are kept. The
     curve comes from one half of the sample, weighed with entries learned from the other half; the
-    entries returned are learned from all of it. Missing labels and texts are left out.
+    entries returned are learned from all of it. Missing labels and texts are left out. Entries inside one of the
+    ``exceptions``, phrases of plain lower-case words, don't count.
     """
     sample = cut_lineage(labelled_sample(docs, labels, per_label))
-    first = learn_entries(sample.filter("half = 0"), least_share, least_odds, largest)
+    first = learn_entries(sample.filter("half = 0"), least_share, least_odds, largest, exceptions)
     points = sample.filter("half = 1").select("toxic", weights_of(first)("text").alias("w"))
     curve = fit_curve(points.select("toxic", "w.*").toPandas())
-    return learn_entries(sample, least_share, least_odds, largest)._replace(curve=curve)
+    return learn_entries(sample, least_share, least_odds, largest, exceptions)._replace(curve=curve)
 
 
 def fit_curve(points: pd.DataFrame) -> tuple[float, float, float]:
@@ -191,7 +201,7 @@ def held_out(doc_id: Column) -> Column:
 def document_toxicity(spark: SparkSession, base_dir: str, threshold: float = 0.3) -> DataFrame:
     """Toxicity score of every document, learned from the labels of those not held out.
 
-    Returns doc_id, held_out, score and predicted (1 from ``threshold`` on).
+    Returns doc_id, held_out, score and predicted (1 from ``threshold`` on), one row for each row of the table.
     """
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, base_dir, "labels").filter(~held_out(F.col("doc_id")))

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
+import time
+
+import pytest
 
 from panelcast.llm.toxicity import Lexicon, document_toxicity, fit_lexicon, fold, toxicity, weigh
 from panelcast.sources.tables import read_table
@@ -39,6 +43,22 @@ def test_longest_entry_counts_once_and_exceptions_not_at_all():
     assert weigh("scumble", automaton) == (0.0, 0.0)
 
 
+def test_weights_equal_a_plain_search():
+    r = random.Random(4)
+    for _ in range(200):
+        words = r.choices(["idiot", "scum", "pond", "soap", "clean", "idiotic"], k=r.randrange(1, 30))
+        excused = [i > 0 and words[i - 1] == "pond" and w == "scum" for i, w in enumerate(words)]
+        weight = {"idiot": 2.0, "idiotic": 3.0, "scum": 1.5}
+        total = sum(weight.get(w, 0) for w, e in zip(words, excused) if not e)
+        assert weigh(" ".join(words), LEXICON.automaton())[1] == pytest.approx(10 * total / max(10, len(words)))
+
+
+def test_ten_megabytes_of_exceptions_take_seconds():
+    began = time.monotonic()
+    assert weigh("pond scum " * 1_000_000, LEXICON.automaton()) == (0.0, 0.0)
+    assert time.monotonic() - began < 30
+
+
 def test_long_texts_dilute_a_match():
     automaton = LEXICON.automaton()
     assert weigh("idiot " + "word " * 1000, automaton)[1] < weigh("idiot word", automaton)[1] / 50
@@ -56,3 +76,10 @@ def test_odd_texts_and_no_labels(spark):
     lexicon = fit_lexicon(docs, nothing)
     assert lexicon.weights == {}
     assert len({r[0] for r in docs.select(toxicity(lexicon, "text")).collect()}) == 1
+
+
+def test_repeated_rows_and_an_empty_table(spark):
+    docs = frame(spark, ["idiot", "idiot", "fine"])
+    scored = docs.unionByName(docs).select("doc_id", toxicity(LEXICON, "text").alias("s")).distinct()
+    assert scored.count() == 3  # all rows stay, and alike texts have one score
+    assert docs.limit(0).select(toxicity(LEXICON, "text")).count() == 0
