@@ -21,3 +21,13 @@ def test_run(spark, small_dir):
     pieces = corpus_pipeline.run(spark, small_dir).toPandas()
     assert (pieces.groupby("sequence_id")["length"].sum() == 2048)[:-1].all()
     assert pieces["doc_id"].nunique() > 100
+
+
+def test_run_on_odd_and_empty_tables(spark, odd_dir, tmp_path):
+    docs = read_table(spark, odd_dir, "documents")
+    odd = docs.unionByName(docs.limit(50)).withColumn("doc", docs["doc_id"])  # repeated rows, and a name used inside
+    for name, table in (("odd", odd), ("empty", odd.limit(0))):
+        table.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, f"{tmp_path}/odd").toPandas()
+    assert pieces.groupby("doc_id")["length"].sum().equals(pieces.groupby("doc_id")["doc_tokens"].first())
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
