@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, base_dir), works on all the documents that the stage before it kept, and
 returns the columns of ``documents``; the last returns the pieces of the sequences. Between stages the
 documents are written and read back, so a lost executor never costs more than one stage.
+
+Every run leaves the documents of each stage, and tables that stages wrote for themselves, in new folders under
+``spark.checkpoint.dir``. Nothing removes them: whoever runs the pipeline may delete them once its result is stored.
+Columns beyond those of ``documents`` pass through all stages but the last, whatever their names.
 """
 
 from __future__ import annotations
@@ -19,27 +23,42 @@ from panelcast.sources.tables import read_table
 
 
 def quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that are too short or repeat themselves, and doubtful ones of bad hosts."""
+    """Drop documents that are too short or repeat themselves, and doubtful ones of bad hosts.
+
+    Missing and empty texts go, a missing source counts as one host, and repeated rows all stay or all go.
+    """
     return keep_good_documents(docs)
 
 
 def language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents in no known language."""
+    """Drop documents in no known language.
+
+    ``lang`` may be missing: it only teaches the languages. Texts without letters go; repeated rows all stay or all go.
+    """
     return keep_known_languages(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, the one with the smallest doc_id.
+
+    One row stays of those that repeat id and text, and one without doc_id only if no other of its group has one.
+    """
     return keep_one_of_each(docs, shingle=4, distance=4)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Cut passages that occur more than once out of the texts."""
+    """Cut passages that occur more than once out of the texts, and bring ``n_chars`` up to date.
+
+    All rows stay, even if nothing is left of a text; a missing text stays missing.
+    """
     return strip_repeats(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 2048 tokens."""
+    """Tokenize the documents and pack them into sequences of 2048 tokens.
+
+    A missing or empty text is an end token alone; repeated rows are packed as often as they occur.
+    """
     return pack_documents(docs)
 
 
