@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 
 from panelcast.plans import export_quality as X
+from panelcast.plans import export_quality_sql as S
 from tests.helpers import assert_same, sql_frame
 
 CASES = [
-    ("obs_quarantine", X.obs_quarantine, X.OBS_QUARANTINE_SQL, None),
-    ("duplicate_cells", X.duplicate_cells, X.DUPLICATE_CELLS_SQL, X.QNA_CELL),
-    ("cell_revisions", X.cell_revisions, X.CELL_REVISIONS_SQL, ["REF_AREA", "TRANSACTION"]),
-    ("revision_by_vintage", X.revision_by_vintage, X.REVISION_BY_VINTAGE_SQL, ["TRANSACTION", "years_after_period"]),
+    ("obs_quarantine", X.obs_quarantine, S.OBS_QUARANTINE_SQL, None),
+    ("duplicate_cells", X.duplicate_cells, S.DUPLICATE_CELLS_SQL, X.QNA_CELL),
+    ("cell_revisions", X.cell_revisions, S.CELL_REVISIONS_SQL, ["REF_AREA", "TRANSACTION"]),
+    ("revision_by_vintage", X.revision_by_vintage, S.REVISION_BY_VINTAGE_SQL, ["TRANSACTION", "years_after_period"]),
 ]
 
 
@@ -26,7 +27,7 @@ def test_matches_sql(spark, request, which, name, fn, sql, key):
 def test_series_count_within_five_percent(spark, request, which):
     base = request.getfixturevalue(which)
     got = {r["REF_AREA"]: r for r in X.approx_series_count(spark, base).collect()}
-    exact = sql_frame(base, X.SERIES_COUNT_EXACT_SQL)
+    exact = sql_frame(base, S.SERIES_COUNT_EXACT_SQL)
     assert len(got) == len(exact)
     for rec in exact.itertuples(index=False):
         g = got[rec.REF_AREA]
