@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.window import Window
 
 from panelcast.llm.anchors import CHUNK, INVERSES, MATCH, POWERS, mixed, segments
 from panelcast.llm.lineage import cut_lineage, store
@@ -30,10 +31,11 @@ from panelcast.sources.tables import read_table
 DOC = ["doc", "copy"]
 SEGMENT = "anchor long, content long, doc long, copy long, start int, end int, lead int, settled boolean"
 SPAN = "doc long, copy long, start int, end int, lead int, anchor long, wanted boolean"
-SUFFIX = "low long, high long, doc long, copy long, start int, settled boolean"
+SUFFIX = "low long, high long, doc long, copy long, start int, end int"
 
 CROWDED = 2000  # segments around one anchor that a task still takes at once
 BROADCAST = 100_000  # anchors
+SLOTS = 1 << 24  # bits of the bitmap of crowded anchors
 SALTS = np.array([0x2545F4914F6CDD1D, 0x9E6C63D0876A9A47], np.uint64)
 
 
@@ -126,40 +128,89 @@ def sort_segments(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({**{c: every[c].to_numpy()[number] for c in DOC}, "start": first + shift, "end": last + shift})
 
 
-def hash_suffixes(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Suffixes in the segments of crowded anchors, by a 128-bit hash of their first ``MATCH`` bytes."""
-    for batch in batches:
-        found = []
-        for doc, copy, text, starts, ends in zip(*(batch[c] for c in (*DOC, "text", "starts", "ends"))):
-            data = np.frombuffer(text, np.uint8)
-            counts = ends - starts - MATCH + 1
-            place = np.unique(np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()))
-            hashes = [np.zeros(len(place), np.uint64) for _ in SALTS]
-            for at in range(0, len(data), CHUNK - MATCH + 1):
-                inside = np.flatnonzero((place >= at) & (place <= at + CHUNK - MATCH))
-                if not len(inside):
-                    continue
-                start = place[inside] - at
-                chunk = data[at : at + CHUNK].astype(np.uint64)
-                for salt, hashed in zip(SALTS, hashes):
-                    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(chunk + salt) * POWERS[: len(chunk)])))
-                    hashed[inside] = mixed((sums[start + MATCH] - sums[start]) * INVERSES[start])
-            found.append((*hashes, np.full(len(place), doc), np.full(len(place), copy), place))
-        low, high, doc, copy, start = (np.concatenate(column) for column in zip(*found))
-        yield pd.DataFrame(
-            {"low": low.view(np.int64), "high": high.view(np.int64), "doc": doc, "copy": copy, "start": start, "settled": beyond_two(low, high)}
+def anchor_bitmap(anchors: DataFrame) -> np.ndarray:
+    """One bit for every value of the anchors' low bits: 2 MB, however many anchors there are."""
+    slot = F.pmod("anchor", F.lit(SLOTS)) + 1  # bitmap buckets count from one
+    parts = anchors.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    bits = np.zeros(SLOTS // 8, np.uint8)
+    for part in parts.collect():
+        found = np.frombuffer(part.bits, np.uint8)
+        bits[(part.bucket - 1) * len(found) :][: len(found)] = found
+    return bits
+
+
+def hashed_suffixes(text: bytes, bits: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Places in segments whose anchor is in the bitmap, with a 128-bit hash of the ``MATCH`` bytes from there on."""
+    anchor, starts, ends, _ = segments(text)
+    slot = (anchor & np.uint64(SLOTS - 1)).astype(np.int64)
+    inside = bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
+    # Segments overlap but share no window, so every place comes up once.
+    counts = (ends - starts - MATCH + 1)[inside]
+    place = np.sort(np.repeat(starts[inside] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()))
+    data = np.frombuffer(text, np.uint8)
+    for at in range(0, len(data), CHUNK - MATCH + 1):
+        here = place[np.searchsorted(place, at) : np.searchsorted(place, at + CHUNK - MATCH, "right")]
+        if not len(here):
+            continue
+        start = here - at
+        chunk = data[at : at + CHUNK].astype(np.uint64)
+        hashes = []
+        for salt in SALTS:
+            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(chunk + salt) * POWERS[: len(chunk)])))
+            hashes.append(mixed((sums[start + MATCH] - sums[start]) * INVERSES[start]))
+        yield *hashes, here
+
+
+def hash_suffixes(bits: np.ndarray):
+    """Step over texts that returns the suffixes to be looked up, by the hash of their first ``MATCH`` bytes.
+
+    Beyond two equal ones in a batch, the rest are surely repeated: those come as spans with an ``end``, neighbours
+    as one, under a key of their own so that common strings don't pile up.
+    """
+
+    def looked_up(found: list[tuple]) -> pd.DataFrame:
+        low, high, start = (np.concatenate([f[i] for f in found]) for i in range(3))
+        doc, copy = (np.repeat([f[i] for f in found], [len(f[2]) for f in found]) for i in (3, 4))
+        settled = beyond_two(low, high)
+        goes_on = settled[1:] & settled[:-1] & (start[1:] == start[:-1] + 1) & (doc[1:] == doc[:-1]) & (copy[1:] == copy[:-1])
+        first = np.flatnonzero(np.concatenate(([True], ~goes_on)))
+        last = np.append(first[1:], len(start)) - 1
+        done = settled[first]
+        return pd.DataFrame(
+            {
+                "low": np.where(done, copy[first], low[first].view(np.int64)),
+                "high": np.where(done, start[first], high[first].view(np.int64)),
+                "doc": doc[first], "copy": copy[first], "start": start[first],
+                "end": pd.Series(start[last] + MATCH, dtype="Int64").where(done),
+            }
         )
 
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found, size = [], 0
+            for doc, copy, text in zip(*(batch[c] for c in (*DOC, "text"))):
+                for low, high, start in hashed_suffixes(bytes(text), bits):
+                    found.append((low, high, start, doc, copy))
+                    size += len(start)
+                    if size >= CHUNK:
+                        yield looked_up(found)
+                        found, size = [], 0
+            if found:
+                yield looked_up(found)
+
+    return run
+
 
-def crowded_spans(keyed: DataFrame, crowd: DataFrame) -> DataFrame:
-    """Spans within the segments of crowded anchors that begin a suffix with equal first bytes elsewhere."""
-    asked = crowd.groupBy(*DOC).agg(F.collect_list(F.struct("start", "end")).alias("s"))
-    asked = keyed.join(asked.select(*DOC, F.col("s.start").alias("starts"), F.col("s.end").alias("ends")), DOC)
-    suffixes = store(asked.mapInPandas(hash_suffixes, SUFFIX), "suffixes")
-    unknown = suffixes.filter("NOT settled")
-    often = unknown.groupBy("low", "high").count().filter("count > 1").select("low", "high")
-    found = suffixes.filter("settled").select(*DOC, "start").unionByName(unknown.join(often, ["low", "high"]).select(*DOC, "start"))
-    return found.withColumn("end", F.col("start") + MATCH)
+def crowded_spans(keyed: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Spans within the segments of crowded anchors that begin a suffix with equal first bytes elsewhere.
+
+    The texts are read once more instead of shuffled. A segment that only shares a bit of the bitmap with a crowded
+    anchor is looked up too, which costs time but changes no result.
+    """
+    suffixes = keyed.mapInPandas(hash_suffixes(anchor_bitmap(crowds)), SUFFIX)
+    equal = F.count(F.lit(1)).over(Window.partitionBy("low", "high"))
+    found = suffixes.withColumn("equal", equal).filter("end IS NOT NULL OR equal > 1")
+    return found.select(*DOC, "start", F.coalesce("end", F.col("start") + MATCH).alias("end"))
 
 
 def without_spans(decoded: bool):
@@ -222,7 +273,7 @@ def remove_repeats(docs: DataFrame, decoded: bool = False, crowded: int = CROWDE
         .unionByName(cut.filter("settled").select(*DOC, "start", "end"))
     )
     if n_crowds:
-        spans = spans.unionByName(crowded_spans(keyed, open_.join(crowds, "anchor", "left_semi")))
+        spans = spans.unionByName(crowded_spans(keyed, crowds))
     removed = spans.groupBy(*DOC).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return (
         docs.select(F.struct(*docs.columns).alias("row"), *own)
