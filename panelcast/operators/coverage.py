@@ -53,3 +53,23 @@ def member_counts(allow: DataFrame, rows: DataFrame, key: str, count_name: str)
     return allow.join(counts, "area_code", "left").select(
         "area_code", (n > 0).alias("has_indicator"), n.alias(count_name)
     )
+
+
+def approx_overlap(left: DataFrame, right: DataFrame, group: str, member: Sequence[str], lg_entries: int = 14) -> DataFrame:
+    """How many members two tables have in each group, and how many of them are in both or only in ``right``.
+
+    Members are distinct values of the columns ``member``, where NULL is a value of its own. They are counted by theta
+    sketches, which partial aggregates merge, so no group's members meet in one task. Counts are exact up to
+    ``2^lg_entries`` members; beyond, their standard error is about ``2^(-lg_entries / 2)`` of all members of the group.
+    """
+    key = F.xxhash64(*[part for c in member for part in (F.col(c).isNull(), F.col(c))])
+    rows = left.select(group, key.alias("_left")).unionByName(right.select(group, key.alias("_right")), allowMissingColumns=True)
+    size = F.theta_sketch_estimate
+    sketches = rows.groupBy(group).agg(*[F.theta_sketch_agg(c, lg_entries).alias(c) for c in ("_left", "_right")])
+    return sketches.select(
+        group,
+        size("_left").alias("n_left"),
+        size("_right").alias("n_right"),
+        size(F.theta_intersection("_left", "_right")).alias("n_both"),
+        size(F.theta_difference("_right", "_left")).alias("n_right_only"),
+    )

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.periods import is_quarter, quarter_end
 from panelcast.functions.values import parse_obs_value, safe_ratio
+from panelcast.operators.coverage import approx_overlap
 from panelcast.sources import sinks
 from panelcast.sources.tables import QNA_CELL, SCHEMAS, read_table
 
 QNA_COLUMNS = [f.name for f in SCHEMAS["qna_obs"].fields]
 SERIES = ["FREQ", "TRANSACTION", "ACTIVITY", "SECTOR", "PRICE_BASE", "ADJUSTMENT", "UNIT_MEASURE"]
+# The dimensions that level and growth exports share, apart from the area.
+SHARED_CELL = ["TIME_PERIOD", "TRANSACTION", "PRICE_BASE", "ADJUSTMENT"]
 
 
 def reasons(obs: DataFrame) -> DataFrame:
@@ -135,3 +138,16 @@ def approx_series_count(spark: SparkSession, base_dir: str, rsd: float = 0.01) -
         F.approx_count_distinct(series, rsd).alias("n_series_approx"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+def growth_level_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per area: cells with a level, with published growth, with both, and with growth that no level backs.
+
+    Only cells with growth and level can be reconciled. Cells count once, however often they were sent.
+    """
+    levels, growth = (
+        read_table(spark, base_dir, name).filter(is_quarter("TIME_PERIOD") & parse_obs_value("OBS_VALUE").isNotNull())
+        for name in ("qna_obs", "qna_growth_obs")
+    )
+    found = approx_overlap(levels, growth, "REF_AREA", SHARED_CELL)
+    return found.withColumnsRenamed({"n_left": "n_levels", "n_right": "n_growth", "n_right_only": "n_growth_only"})

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from panelcast.plans.export_quality import QNA_COLUMNS, SERIES
-from panelcast.plans.quarterly_sql import PARSED_VALUE
+from panelcast.plans.export_quality import QNA_COLUMNS, SERIES, SHARED_CELL
+from panelcast.plans.quarterly_sql import PARSED_VALUE, QUARTER_OK
 from panelcast.sources.tables import QNA_CELL
 
 OBS_QUARANTINE_SQL = f"""
@@ -93,3 +93,18 @@ SELECT l.indicator, l.lag_days, count(delay) AS n_cells, CAST(quantile_disc(dela
        CAST(quantile_disc(delay, 0.95) AS INT) AS needed_lag, avg(CASE WHEN delay > lag_days THEN 1.0 ELSE 0 END) FILTER (delay IS NOT NULL) AS share_late
 FROM release_lags l JOIN i USING (indicator) LEFT JOIN c USING (s) GROUP BY 1, 2
 """
+
+_SHARED = ", ".join(["REF_AREA", *SHARED_CELL])
+
+GROWTH_LEVEL_OVERLAP_SQL = f"""
+WITH sent AS (
+  SELECT {_SHARED}, true AS is_level FROM qna_obs WHERE {QUARTER_OK} AND {PARSED_VALUE} IS NOT NULL
+  UNION ALL
+  SELECT {_SHARED}, false FROM qna_growth_obs WHERE {QUARTER_OK} AND {PARSED_VALUE} IS NOT NULL
+), cells AS (
+  SELECT {_SHARED}, bool_or(is_level) AS l, bool_or(NOT is_level) AS g FROM sent GROUP BY {_SHARED}
+)
+SELECT REF_AREA, count(*) FILTER (l) AS n_levels, count(*) FILTER (g) AS n_growth,
+       count(*) FILTER (l AND g) AS n_both, count(*) FILTER (g AND NOT l) AS n_growth_only
+FROM cells GROUP BY REF_AREA
+"""

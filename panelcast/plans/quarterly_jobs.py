@@ -192,10 +192,11 @@ def write_panel_by_year(panel: DataFrame, path: str) -> str:
 
     Readers that filter on ``year`` then list and open only the matching folders (partition
     pruning), which keeps a query over a few recent years cheap however long the panel grows.
-    Each write task emits at most one file per year it holds; no extra shuffle is added, so a hot
-    year is never funnelled into one writer.
+    The rows of a year are brought together before they are written, so that a folder holds few files of a good
+    size; adaptive execution splits a very large year over several writers.
     """
-    return sinks.write_parquet(panel.withColumn("year", quarter_year("year_quarter")), path, ["year"])
+    by_year = panel.withColumn("year", quarter_year("year_quarter")).hint("rebalance", "year")
+    return sinks.write_parquet(by_year, path, ["year"])
 
 
 def read_panel_years(spark: SparkSession, path: str, first_year: int, last_year: int) -> DataFrame:

@@ -13,6 +13,7 @@ CASES = [
     ("duplicate_cells", X.duplicate_cells, S.DUPLICATE_CELLS_SQL, X.QNA_CELL),
     ("cell_revisions", X.cell_revisions, S.CELL_REVISIONS_SQL, ["REF_AREA", "TRANSACTION"]),
     ("revision_by_vintage", X.revision_by_vintage, S.REVISION_BY_VINTAGE_SQL, ["TRANSACTION", "years_after_period"]),
+    ("growth_level_overlap", X.growth_level_overlap, S.GROWTH_LEVEL_OVERLAP_SQL, ["REF_AREA"]),
 ]
 
 
@@ -78,3 +79,15 @@ def test_revision_profile_on_hand_made_releases(spark, tmp_path):
     assert got[("B1GQ", 3)]["mean_revision_pct"] == pytest.approx(-10.0)
     p6 = got[("P6", 0)]
     assert p6["n_releases"] == 1 and p6["n_with_pct"] == 0 and p6["mean_revision_pct"] is None
+
+
+def test_overlap_of_large_groups_within_its_error(spark):
+    from panelcast.operators.coverage import approx_overlap
+
+    left = spark.range(200_000).selectExpr("id % 2 AS part", "id", "NULL AS none")
+    right = spark.range(100_000, 300_000).selectExpr("id % 2 AS part", "id", "NULL AS none")
+    found = {r.part: tuple(r)[1:] for r in approx_overlap(left.union(left), right, "part", ["id", "none"]).collect()}
+    for counts in found.values():
+        assert counts == pytest.approx((100_000, 100_000, 50_000, 50_000), abs=0.04 * 150_000)
+    assert set(found) == {0, 1}
+    assert approx_overlap(left.filter("false"), right.filter("false"), "part", ["id"]).count() == 0
