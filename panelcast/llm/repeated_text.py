@@ -262,10 +262,9 @@ def remove_repeats(docs: DataFrame, decoded: bool = False, crowded: int = CROWDE
     matched = store(few.repartition("anchor").mapInPandas(match_segments, SPAN), "matches")
     asked = matched.filter("anchor IS NOT NULL").groupBy(*DOC).agg(F.collect_list(F.struct("start", "end", "lead", "anchor", "wanted")).alias("asked"))
     fetched = (
-        keyed.join(asked, DOC)
+        keyed.dropDuplicates(DOC).join(asked, DOC)
         .select(*DOC, "text", F.explode("asked").alias("s"))
         .select(*DOC, "s.*", F.expr("substring(text, s.start + 1, s.end - s.start)").alias("bytes"))
-        .dropDuplicates(["anchor", *DOC, "start"])
     )
     spans = (
         fetched.repartition("anchor").mapInPandas(sort_segments, "doc long, copy long, start int, end int")
