@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from panelcast.llm.vector_index import nearest_neighbours
+from panelcast.llm.vector_index import fit_lists, measured_reach, nearest_lists, nearest_neighbours
 from panelcast.sources.tables import read_table
 
 SCHEMA = "vec_id long, embedding array<float>, list int, block int, vector string"
@@ -54,6 +54,26 @@ def test_recall_with_many_more_lists_than_are_read(spark):
     assert hits / (200 * 20) >= 0.9
 
 
+def test_lists_of_two_levels_read_few_clustered_vectors(spark):
+    r = np.random.default_rng(8)
+    vectors = r.normal(size=(600, 32))[r.integers(600, size=30_000)] + r.normal(scale=0.4, size=(30_000, 32))
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(vectors)), "vector": vectors.tolist()})).cache()
+    lists = fit_lists(table, 15, 32_768)
+    assert 1024 < len(lists.centroids) <= 4096
+    filed = table.withColumn("list", F.explode(nearest_lists(lists, 4, 1.05, True)("vector"))).cache()
+    queries = table.filter("vec_id % 20 = 0")
+    width, ratio = measured_reach(lists, filed, table, queries, 10, 0.95, 100)
+    read = queries.select(F.size(nearest_lists(lists, width, ratio, False)("vector")).alias("n")).agg(F.avg("n")).first()[0]
+    assert read < len(lists.centroids) / 20
+    found = nearest_neighbours(table.withColumnRenamed("vector", "embedding"), queries.withColumnRenamed("vector", "embedding"), 10, 15)
+    hits = 0
+    for query, rows in found.toPandas().groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:10]) & set(rows["vec_id"]))
+    assert hits / (1500 * 10) >= 0.9
+
+
 def test_very_small_vectors_and_repeated_ids(spark):
     vectors = np.random.default_rng(6).normal(size=(300, 8)) * 1e-7
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
