@@ -164,7 +164,8 @@ def near_pairs(fingerprints: DataFrame, distance: int, sample_size: int = 1500,
         ).alias("value"),
     )
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    return probes.join(stored, ["part", "value"]).filter((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    # Spark's size estimate leaves out that exploding multiplies the rows, so it would broadcast far too many of them.
+    return probes.hint("merge").join(stored, ["part", "value"]).filter((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def group_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:

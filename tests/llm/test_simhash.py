@@ -45,6 +45,14 @@ def test_pairs_are_all_found(spark, distance):
     assert len(pairs) == len(close)
 
 
+def test_lookups_are_not_broadcast(spark, capsys):
+    pairs = near_pairs(spark.createDataFrame([(i * 977,) for i in range(400)], "fingerprint long"), 4)
+    pairs.collect()  # Spark settles the kinds of joins while it runs
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "isFinalPlan=true" in plan and "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_groups(spark):
     base = prose(1, 600)
     near = [base.replace(w, w + "x", 1) for w in base.split()[5:400:23]]
