@@ -35,6 +35,8 @@ SUFFIX = "low long, high long, doc long, copy long, start int, end int"
 
 CROWDED = 2000  # segments around one anchor that a task still takes at once
 BROADCAST = 100_000  # anchors
+MATCHED_AT_ONCE = 200_000  # segments that a task matches, about
+SORTED_AT_ONCE = 20_000  # segments that a task sorts, about; each of their bytes takes some 30 in memory
 SLOTS = 1 << 24  # bits of the bitmap of crowded anchors
 SALTS = np.array([0x2545F4914F6CDD1D, 0x9E6C63D0876A9A47], np.uint64)
 
@@ -259,15 +261,18 @@ def remove_repeats(docs: DataFrame, decoded: bool = False, crowded: int = CROWDE
     if n_crowds:
         crowds = F.broadcast(crowds) if n_crowds <= BROADCAST else crowds
         few = open_.join(crowds, "anchor", "left_anti")
-    matched = store(few.repartition("anchor").mapInPandas(match_segments, SPAN), "matches")
-    asked = matched.filter("anchor IS NOT NULL").groupBy(*DOC).agg(F.collect_list(F.struct("start", "end", "lead", "anchor", "wanted")).alias("asked"))
+    # Tasks hold all their segments in memory, so their number grows with the segments.
+    few = few.repartition(1 + open_.count() // MATCHED_AT_ONCE, "anchor")
+    matched = store(few.mapInPandas(match_segments, SPAN), "matches")
+    looked_at = matched.filter("anchor IS NOT NULL")
+    asked = looked_at.groupBy(*DOC).agg(F.collect_list(F.struct("start", "end", "lead", "anchor", "wanted")).alias("asked"))
     fetched = (
         keyed.dropDuplicates(DOC).join(asked, DOC)
         .select(*DOC, "text", F.explode("asked").alias("s"))
         .select(*DOC, "s.*", F.expr("substring(text, s.start + 1, s.end - s.start)").alias("bytes"))
     )
     spans = (
-        fetched.repartition("anchor").mapInPandas(sort_segments, "doc long, copy long, start int, end int")
+        fetched.repartition(1 + looked_at.count() // SORTED_AT_ONCE, "anchor").mapInPandas(sort_segments, "doc long, copy long, start int, end int")
         .unionByName(matched.filter("anchor IS NULL").select(*DOC, "start", "end"))
         .unionByName(cut.filter("settled").select(*DOC, "start", "end"))
     )

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.llm import repeated_text
 from panelcast.llm.anchors import CHUNK, MATCH
 from panelcast.llm.repeated_text import cut_segments, document_repeats, remove_repeats, strip_repeats
 from tests.llm.documents import ODD_TEXTS, by_id, frame, prose
@@ -62,6 +63,22 @@ def test_one_passage_in_ever_different_surroundings(spark):
     check(spark, [f"{prose(i, 30)} {passage} {prose(-i, 30)}" for i in range(1, 120)], crowded=50)
 
 
+def test_tasks_hold_a_bounded_number_of_segments(spark, monkeypatch):
+    def bounded(step):
+        def run(batches):
+            rows = list(batches)
+            assert sum(map(len, rows)) < 300
+            yield from step(iter(rows))
+
+        return run
+
+    for limit, step in (("MATCHED_AT_ONCE", "match_segments"), ("SORTED_AT_ONCE", "sort_segments")):
+        monkeypatch.setattr(repeated_text, limit, 100, raising=False)
+        monkeypatch.setattr(repeated_text, step, bounded(getattr(repeated_text, step)))
+    passages = [prose(i, 60) for i in range(150)]
+    check(spark, [f"{prose(1000 + i, 9)} {passages[i % 150]} {prose(2000 + i, 9)}" for i in range(450)])
+
+
 def test_a_long_run_of_one_character_makes_few_segments():
     texts = pd.DataFrame({"doc": [1, 2], "copy": [3, 4], "text": [b"a" * 2_000_000, b"x" * 100]})
     assert sum(map(len, cut_segments([texts]))) < 10
