@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from panelcast.llm import simhash
 from panelcast.llm.simhash import fingerprint, keep_one_of_each, near_duplicates, near_pairs
 from tests.llm.documents import ODD_TEXTS, by_id, frame, prose
 
@@ -74,6 +75,20 @@ def test_groups(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({i + 1 for i in root})
 
 
+def test_groups_are_found_without_broadcasting_lookups(spark, monkeypatch):
+    plans = []
+
+    def watched(fingerprints, distance):
+        pairs = near_pairs(fingerprints, distance)
+        pairs.collect()
+        plans.append(pairs._jdf.queryExecution().executedPlan().toString())
+        return pairs
+
+    monkeypatch.setattr(simhash, "near_pairs", watched)
+    assert near_duplicates(frame(spark, [prose(i, 40) for i in range(60)])).count() == 60
+    assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "BroadcastHashJoin" not in plans[0]
+
+
 def test_repeated_rows_and_missing_ids(spark):
     docs = frame(spark, [prose(1, 50), prose(2, 50)])
     twice = docs.union(docs).union(docs.selectExpr("CAST(NULL AS long) AS doc_id", *docs.columns[1:]))
