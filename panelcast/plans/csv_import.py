@@ -17,7 +17,7 @@ def build_from_csv(spark: SparkSession, files: Mapping[str, str], base_dir: str,
 
     ``files`` gives the CSV file or folder of qna_obs, qna_growth_obs, kei_obs and cli_obs; the areas come from
     ``base_dir``. Returns the paths written, by name. Fields may hold line breaks unless ``multi_line`` is off, which
-    lets Spark split large files.
+    saves a pass over the files.
     """
     tables = f"{out}/tables"
     paths = import_csv_exports(spark, files, tables, multi_line)

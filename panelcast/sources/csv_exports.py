@@ -10,6 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from panelcast.sources import sinks
 from panelcast.sources.tables import SCHEMAS, table_path
@@ -18,12 +19,47 @@ from panelcast.sources.tables import SCHEMAS, table_path
 LABEL_HEADERS = {"Reference area": "REF_AREA_LABEL", "Measure": "MEASURE_LABEL"}
 
 
+# 1 for a line that opens or closes a field across lines, 0 for others: quotes come in pairs otherwise.
+TURNS = """(length(value) - length(translate(value, '"', ''))) % 2"""
+
+
+def joined_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files below their header lines, as text; those with line breaks are put together again.
+
+    Large files are read by many tasks. A line is within a field if an odd number of lines before it in its file turn,
+    which is counted in each part of a file and then summed over the parts before it.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.expr(TURNS).alias("turns"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("line"),
+    )
+    earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("file", "part").agg(F.sum("turns").alias("turned"))
+    parts = parts.select("file", "part", F.coalesce(F.sum("turned").over(earlier), F.lit(0)).alias("before"))
+    so_far = Window.partitionBy("file", "part").orderBy("line")
+    numbered = lines.join(parts, ["file", "part"]).select(
+        "*",
+        (F.col("before") + F.sum("turns").over(so_far.rowsBetween(Window.unboundedPreceding, 0))).alias("turn"),
+        ((F.col("part") == 0) & (F.row_number().over(so_far) == 1)).alias("header"),
+    )
+    alone = (F.col("turns") == 0) & (F.col("turn") % 2 == 0)
+    record = F.col("turn") - F.when(F.col("turn") % 2 == 0, 1).otherwise(0)  # the closing line belongs to the opening one
+    joined = (
+        numbered.filter(~alone).groupBy("file", record.alias("record"))
+        .agg(F.sort_array(F.collect_list(F.struct("part", "line", "value"))).alias("lines"), F.max("header").alias("header"))
+        .select(F.array_join("lines.value", "\n").alias("value"), "header")
+    )
+    records = numbered.filter(alone).select("value", "header").unionByName(joined).filter("NOT header")
+    return records.select(F.regexp_replace("value", "\r$", "").alias("value")).filter("value <> ''")
+
+
 def read_csv_export(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
     """One CSV file, or a folder of files with one header, with the declared columns of table ``name``.
 
     Columns that the file lacks are NULL, but a missing label column repeats its code; other columns are
     left out. Empty fields and numbers or times that can't be read are NULL. Texts in quotes may hold commas
-    and doubled quotes; ``multi_line`` also allows line breaks in them, at the price of one task for each file.
+    and doubled quotes; ``multi_line`` also allows line breaks in them. It takes one more pass over the files, which must
+    then have every quote in a text doubled, and a shuffle if there are such breaks.
     """
     reader = spark.read.option("escape", '"').option("multiLine", multi_line)
     header = reader.csv(path).first()
@@ -34,7 +70,11 @@ def read_csv_export(spark: SparkSession, path: str, name: str, multi_line: bool
     titles = [(title or "").strip().removeprefix("\ufeff") for title in header]
     found = {LABEL_HEADERS[t]: c for t, c in zip(titles, places) if t in LABEL_HEADERS}
     codes = {t.lower(): c for t, c in reversed(list(zip(titles, places))) if t not in LABEL_HEADERS}
-    rows = reader.option("header", True).schema(", ".join(f"{c} string" for c in places)).csv(path)
+    schema = ", ".join(f"{c} string" for c in places)
+    if multi_line and not spark.read.text(path).filter(f"{TURNS} = 1").isEmpty():
+        rows = joined_lines(spark, path).select(F.from_csv("value", schema, {"escape": '"'}).alias("r")).select("r.*")
+    else:
+        rows = reader.option("multiLine", False).option("header", True).schema(schema).csv(path)
 
     def column(field):
         source = found.get(field.name) or codes.get(field.name.lower())

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from panelcast.plans.quarterly import quarterly_panel
 from panelcast.sources.csv_exports import import_csv_exports, read_csv_export
 from panelcast.sources.tables import read_table
@@ -27,6 +30,33 @@ def test_csv_copies_give_the_same_panel(spark, odd_dir, tmp_path):
     assert {(r.country_code, r.year_quarter): r.gdp_level_real for r in found} == expected != {}
 
 
+@pytest.mark.parametrize("note", ["plain", 'two\nlines, ""and"" a\r\nthird\n'])
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_many_tasks_read_a_file_whose_fields_may_hold_line_breaks(spark, tmp_path, note, end):
+    # Rows made up for the test; every third has the note.
+    notes = [note if i % 3 == 0 else "" for i in range(200)]
+    (tmp_path / "in").mkdir()
+    for part in range(2):
+        rows = [f'{i},"{notes[i]}", M{i} ' for i in range(part * 100, part * 100 + 100)]
+        (tmp_path / "in" / f"{part}.csv").write_bytes(end.join(["REF_AREA,OBS_VALUE,MEASURE", *rows, ""]).encode())
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {key: spark.conf.get(key) for key in sizes}
+    try:
+        for key, value in sizes.items():
+            spark.conf.set(key, value)
+        table = read_csv_export(spark, str(tmp_path / "in"), "annual_obs", multi_line=True)
+        found = {int(r.REF_AREA): (r.OBS_VALUE, r.MEASURE) for r in table.collect()}
+        assert table.count() == 200
+        assert max(r.n for r in table.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()) < 100
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert found == {i: (notes[i].replace('""', '"') or None, f" M{i} ") for i in range(200)}
+
+
 def test_labelled_and_code_only_headers(spark, tmp_path):
     # Rows made up for the test.
     labelled = tmp_path / "labelled.csv"
