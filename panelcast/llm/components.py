@@ -18,7 +18,7 @@ def _to_smallest(links: DataFrame, only_larger: bool) -> DataFrame:
     if not only_larger:
         around = around.filter("b < a")
     smallest = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    moved = around.join(smallest, "a")
+    moved = around.hint("merge").join(smallest, "a")  # both grow with the links, so neither is broadcast
     if only_larger:
         return moved.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
     own = smallest.select("a", F.col("least").alias("b"))

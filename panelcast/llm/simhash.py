@@ -5,6 +5,9 @@ a threshold of its own; if the thresholds plus one each add up to the allowed di
 fingerprints that close must agree within the threshold in at least one part. Bits that tend to be
 equal together share a part, so that the other parts tell more apart, and a dynamic programme over
 estimated candidate counts picks the thresholds.
+
+Tables that grow with the documents are joined by sorted shuffles (the hint "merge"), so that none of them
+is broadcast through the driver.
 """
 
 from __future__ import annotations
@@ -172,7 +175,7 @@ def group_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
     """Smallest fingerprint (``root``) of each one's group; groups link fingerprints within ``distance`` bits."""
     distinct = cut_lineage(fingerprints.select("fingerprint").distinct())
     roots = connected_components(near_pairs(distinct, distance))
-    return distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+    return distinct.hint("merge").join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", F.coalesce("root", "fingerprint").alias("root")
     )
 
@@ -186,10 +189,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     """
     marked = cut_lineage(docs.select("doc_id", fingerprints_of(shingle)("text").alias("fingerprint")))
     roots = group_fingerprints(marked, distance)
-    smallest = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).join(roots, "fingerprint")
+    smallest = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).hint("merge").join(roots, "fingerprint")
     groups = smallest.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (
-        marked.join(roots.join(groups, "root"), "fingerprint")
+        marked.hint("merge").join(roots.hint("merge").join(groups, "root"), "fingerprint")
         .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
     )
 
@@ -207,13 +210,13 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Da
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
     per_fingerprint = marked.groupBy("fingerprint").agg(first)
     chosen = (
-        per_fingerprint.join(group_fingerprints(marked, distance), "fingerprint")
+        per_fingerprint.hint("merge").join(group_fingerprints(marked, distance), "fingerprint")
         .groupBy("root")
         .agg(F.min("first").alias("first"))
         .select(F.col("first.doc_id").alias("keep_id"), F.col("first.text_hash").alias("keep_hash"))
     )
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"), text.alias("text_hash"))
-    kept = rows.join(chosen, rows["id"].eqNullSafe(chosen["keep_id"]) & (rows["text_hash"] == chosen["keep_hash"]), "left_semi")
+    kept = rows.hint("merge").join(chosen, rows["id"].eqNullSafe(chosen["keep_id"]) & (rows["text_hash"] == chosen["keep_hash"]), "left_semi")
     same = Window.partitionBy("id", "text_hash").orderBy(F.lit(1))
     return kept.withColumn("copy", F.row_number().over(same)).filter("copy = 1").select("doc.*")
 

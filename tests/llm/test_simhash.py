@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from panelcast.llm import simhash
+from panelcast.llm import components, simhash
+from panelcast.llm.lineage import cut_lineage
 from panelcast.llm.simhash import fingerprint, keep_one_of_each, near_duplicates, near_pairs
 from tests.llm.documents import ODD_TEXTS, by_id, frame, prose
 
@@ -89,6 +90,23 @@ def test_groups_are_found_without_broadcasting_lookups(spark, monkeypatch):
     assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "BroadcastHashJoin" not in plans[0]
 
 
+@pytest.mark.parametrize("grouped", [near_duplicates, keep_one_of_each])
+def test_no_table_is_broadcast(spark, monkeypatch, grouped):
+    plans = []
+
+    def ran(df):
+        df.collect()  # Spark settles the kinds of joins while it runs
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    for module in (simhash, components):
+        monkeypatch.setattr(module, "cut_lineage", lambda df: cut_lineage(ran(df)))
+    base = prose(1, 600)
+    ran(grouped(frame(spark, [base, *(base.replace(w, w + "x", 1) for w in base.split()[5:400:23])])))
+    assert sum("SortMergeJoin" in p for p in plans) > 2
+    assert not any("BroadcastExchange" in p for p in plans)
+
+
 def test_repeated_rows_and_missing_ids(spark):
     docs = frame(spark, [prose(1, 50), prose(2, 50)])
     twice = docs.union(docs).union(docs.selectExpr("CAST(NULL AS long) AS doc_id", *docs.columns[1:]))
