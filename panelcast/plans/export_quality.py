duplicate_cells: group only the rows of repeated cells

Symptom: finding repeated cells spilled in every stage on large exports, since each task held nearly all of its rows, keyed by nine text codes.
Evidence: 26.7 million rows on 4 cores with a 3 GB heap spilled 2935 MB to disk, shuffled 1898 MB and held up to 872 MB in a task; under 3 % of the cells were repeated.
Fix: hashes of cells are counted first, and only rows whose hash occurs twice are grouped by their codes; the last filter drops single cells that share a hash.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 671 -> 428 s, shuffle 3.30 -> 2.57 GB, spill 1.48 -> 0.00 GB, read 0.58 -> 0.59 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 885 -> 336 MB; at 6 GB of input CPU 3039 -> 1672 s, shuffle 19.86 -> 15.49 GB, spill 9.48 -> 0.00 GB, read 3.47 -> 3.56 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 885 -> 503 MB; with hot keys, at 1 GB of input CPU 615 -> 483 s, shuffle 3.30 -> 2.57 GB, spill 1.48 -> 0.00 GB, read 0.58 -> 0.59 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 885 -> 336 MB.

@@ -54,9 +54,17 @@ def _valid_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cells that arrive more than once, with distinct values and first/last update."""
-    cells = _valid_cells(spark, base_dir)
-    return cells.groupBy(*QNA_CELL).agg(
+    """Cells that arrive more than once, with distinct values and first/last update.
+
+    An export should hold a cell once, so repeats are the exception. Counting hashes of cells finds them in little
+    memory, and only their rows are grouped by the nine dimension codes. Single cells that share a hash pass too and are
+    left out at the end.
+    """
+    cells = _valid_cells(spark, base_dir).withColumn("_hash", F.xxhash64(*QNA_CELL))
+    repeated = cells.groupBy("_hash").count().filter(F.col("count") > 1)
+    # A hash join on the short list of repeats spares sorting the whole export.
+    rows = cells.join(repeated.hint("shuffle_hash"), "_hash", "left_semi")
+    return rows.groupBy(*QNA_CELL).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("value").alias("n_values"),
         F.min("LAST_UPDATE").alias("first_update"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from panelcast.plans import export_quality as X
@@ -46,7 +48,6 @@ def test_quarantine_partitions_the_input(spark, odd_dir):
 
 
 def test_revision_profile_on_hand_made_releases(spark, tmp_path):
-    import datetime as dt
     import os
 
     # Made-up releases. Cell 1 (ACTIVITY missing) is first sent at 100 in 2001 and twice in 2002
@@ -91,3 +92,23 @@ def test_overlap_of_large_groups_within_its_error(spark):
         assert counts == pytest.approx((100_000, 100_000, 50_000, 50_000), abs=0.04 * 150_000)
     assert set(found) == {0, 1}
     assert approx_overlap(left.filter("false"), right.filter("false"), "part", ["id"]).count() == 0
+
+
+def test_only_rows_of_repeated_cells_are_grouped_by_their_codes(spark, tmp_path):
+    from panelcast.sources.tables import SCHEMAS
+
+    # Made-up rows. A missing code leaves a hash as it was, so the two single cells share theirs.
+    def row(sector, price_base, value, day):
+        return ("XAA", "2000-Q4", "Q", "B1GQ", None, sector, price_base, "Y", "XDC", 6, value, None, dt.datetime(2001, 2, day))
+
+    rows = [
+        row("L", None, "1", 1), row(None, "L", "2", 1),
+        row("S1", "L", "3", 2), row("S1", "L", "3.0", 1), row("S1", "L", "..", 4), row("S1", "L", "5", 3),
+        row(None, None, None, 1), row(None, None, None, 1),
+    ]
+    spark.createDataFrame(rows, SCHEMAS["qna_obs"]).write.parquet(str(tmp_path / "qna_obs.parquet"))
+    found = X.duplicate_cells(spark, str(tmp_path))
+    got = {(r.SECTOR, r.PRICE_BASE): (r.n_rows, r.n_values, r.first_update.day, r.last_update.day) for r in found.collect()}
+    assert got == {("S1", "L"): (4, 2, 1, 4), (None, None): (2, 0, 1, 1)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [REF_AREA") < plan.index("Join LeftSemi")
