latest_cell_stream: read a single set of cell states without merging

Symptom: reading the current values grouped every cell twice more and spilled, even when one batch or a compaction had just written one state for each cell.
Evidence: over 13.4 million rows on 4 cores with a 1.5 GB heap the job spilled 3579 MB to disk, half of it while merging states that were already one per cell.
Fix: every appended set has one state per cell at most, so the merge leaves a single set as it is; several sets are merged as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1346 -> 702 s, shuffle 7.52 -> 2.58 GB, spill 1.09 -> 0.00 GB, read 1.56 -> 2.11 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 940 -> 336 MB; at 6 GB of input CPU 6825 -> 3125 s, shuffle 44.42 -> 15.55 GB, spill 15.25 -> 0.00 GB, read 10.68 -> 12.82 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 973 -> 503 MB; with hot keys, at 1 GB of input CPU 1226 -> 650 s, shuffle 7.52 -> 2.59 GB, spill 1.09 -> 0.00 GB, read 1.56 -> 2.11 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 940 -> 336 MB.

@@ -60,8 +60,10 @@ def batch_state(rows: DataFrame) -> DataFrame:
     )
 
 
-def merged_states(states: DataFrame) -> DataFrame:
-    """One state per cell from any number of partial ones, in any order."""
+def merged_states(states: DataFrame, parts: int) -> DataFrame:
+    """One state per cell from ``parts`` sets of states, in any order. Each set has one state per cell at most."""
+    if parts < 2:
+        return states
     per_release = states.groupBy(*QNA_CELL, "_lu").agg(*[F.sum(c).alias(c) for c in STATE_COLUMNS[1:]])
     return per_release.groupBy(*QNA_CELL).agg(
         F.max("_lu").alias("_lu"),
@@ -117,15 +119,22 @@ class CurrentValuesTable:
             last[entry["stream"]] = max(entry["batch_id"], last.get(entry["stream"], -1))
         return last
 
+    def _folders(self) -> list[str]:
+        """The folders that hold the appended states, each with one state per cell at most."""
+        return sorted({entry["path"] for entry in self._entries()})
+
+    def _states(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        return self.spark.read.schema(STATE_SCHEMA).parquet(*folders)
+
     def changes(self) -> DataFrame:
         """All appended states; a cell may have several."""
-        paths = sorted({entry["path"] for entry in self._entries()})
-        if not paths:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(*paths)
+        return self._states(self._folders())
 
     def state(self) -> DataFrame:
-        return merged_states(self.changes())
+        folders = self._folders()
+        return merged_states(self._states(folders), len(folders))
 
     def upsert(self, batch: DataFrame, batch_id: int, stream: str) -> None:
         """Take in one batch of a stream; a batch that was taken in before changes nothing."""

@@ -98,3 +98,19 @@ def test_batch_writes_only_changed_cells_and_compaction_keeps_the_result(spark,
     assert {tuple(r) for r in current_values(table.changes()).collect()} == before
     table.upsert(revised, 1, "s")
     assert {tuple(r) for r in current_values(table.state()).collect()} == before
+
+
+def test_a_single_set_of_states_is_read_as_it_is(spark, odd_dir):
+    def merges():
+        return "Aggregate" in table.state()._jdf.queryExecution().optimizedPlan().toString()
+
+    table = CurrentValuesTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    obs = read_table(spark, odd_dir, "qna_obs")
+    assert table.state().count() == 0
+    table.upsert(obs, 0, "s")
+    assert not merges()
+    assert_same(current_values(table.state()), sql_frame(odd_dir, LATEST_CELLS_SQL), QNA_CELL)
+    table.upsert(obs.limit(5), 1, "s")
+    assert merges()
+    table.compact()
+    assert not merges()
