@@ -20,7 +20,8 @@ LABEL_HEADERS = {"Reference area": "REF_AREA_LABEL", "Measure": "MEASURE_LABEL"}
 
 
 # 1 for a line that opens or closes a field across lines, 0 for others: quotes come in pairs otherwise.
-TURNS = """(length(value) - length(translate(value, '"', ''))) % 2"""
+# Quotes are counted in bytes, which spares decoding each line and also holds for texts that are not UTF-8.
+TURNS = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
 
 
 def joined_lines(spark: SparkSession, path: str) -> DataFrame:

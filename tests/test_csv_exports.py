@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.plans.quarterly import quarterly_panel
-from panelcast.sources.csv_exports import import_csv_exports, read_csv_export
+from panelcast.sources.csv_exports import TURNS, import_csv_exports, read_csv_export
 from panelcast.sources.tables import read_table
 
 QUARTERLY = ["areas", "qna_obs", "qna_growth_obs", "kei_obs"]
@@ -57,6 +57,14 @@ def test_many_tasks_read_a_file_whose_fields_may_hold_line_breaks(spark, tmp_pat
     assert found == {i: (notes[i].replace('""', '"') or None, f" M{i} ") for i in range(200)}
 
 
+def test_quotes_are_counted_in_any_encoding(spark, tmp_path):
+    # Lines made up for the test. In UTF-8 the Latin-1 byte of "é" would start a longer character and hide the quote after it.
+    lines = ['"é","a ""b"""'.encode("latin-1"), '"é"'.encode("latin-1"), '"é"'.encode(), '"é ""'.encode(), b'b"', b"", b"c"]
+    (tmp_path / "lines.csv").write_bytes(b"\n".join(lines))
+    rows = spark.read.text(str(tmp_path / "lines.csv")).selectExpr(f"{TURNS} AS turns").collect()
+    assert [r.turns for r in rows] == [0, 0, 0, 1, 1, 0, 0]
+
+
 def test_labelled_and_code_only_headers(spark, tmp_path):
     # Rows made up for the test.
     labelled = tmp_path / "labelled.csv"
