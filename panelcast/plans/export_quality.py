@@ -2,7 +2,7 @@
 repeated cells, revisions between releases and a cheap series count per area.
 
 Every grouping is a hash aggregate with a map-side partial step, so a hot area or a cell sent
-many times over is reduced before the shuffle; the per-area series count uses a mergeable sketch
+many times over is reduced before that grouping's shuffle; the per-area series count uses a mergeable sketch
 so a hot area's rows are combined map-side instead of in one task.
 """
 

latest_cell_stream: group only cells that repeat within a batch

Symptom: taking in a large batch spilled in every stage, since each task held nearly all of its rows, keyed by nine text codes.
Evidence: over 13.4 million rows on 4 cores with a 1.5 GB heap a batch spilled 1785 MB to disk, though under 3 % of its cells came more than once.
Fix: hashes of cells are counted first; a row whose hash comes once is the state of its cell, and only the others are grouped by release and cell.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1346 -> 702 s, shuffle 7.52 -> 2.58 GB, spill 1.09 -> 0.00 GB, read 1.56 -> 2.11 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 940 -> 336 MB; at 6 GB of input CPU 6825 -> 3125 s, shuffle 44.42 -> 15.55 GB, spill 15.25 -> 0.00 GB, read 10.68 -> 12.82 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 973 -> 503 MB; with hot keys, at 1 GB of input CPU 1226 -> 650 s, shuffle 7.52 -> 2.59 GB, spill 1.09 -> 0.00 GB, read 1.56 -> 2.11 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 940 -> 336 MB.

@@ -42,22 +42,33 @@ STATE_SCHEMA = StructType(
 def batch_state(rows: DataFrame) -> DataFrame:
     """Per-cell partial state of a batch of export rows with a well-formed period.
 
-    Hash aggregates per (cell, release) and then per cell: repeated copies of a cell are reduced
-    map-side, so a cell sent many times over never lands whole in one task.
+    Most cells come once in a batch, and their row is their state. Counting hashes of cells finds the others in little
+    memory. These go through hash aggregates per (cell, release) and then per cell, which reduce repeated copies map-side.
     """
     v = rows.filter(is_quarter("TIME_PERIOD")).select(
-        *QNA_CELL, parse_obs_value("OBS_VALUE").alias("_v"), "LAST_UPDATE"
+        *QNA_CELL, parse_obs_value("OBS_VALUE").alias("_v"), "LAST_UPDATE", F.xxhash64(*QNA_CELL).alias("_hash")
     )
-    per_release = v.groupBy(*QNA_CELL, "LAST_UPDATE").agg(
+    # A hash join on the short list of repeats spares sorting the whole batch.
+    repeated = v.groupBy("_hash").count().filter(F.col("count") > 1).hint("shuffle_hash")
+    valued = F.col("_v").isNotNull() & F.col("LAST_UPDATE").isNotNull()
+    single = v.join(repeated, "_hash", "left_anti").select(
+        *QNA_CELL,
+        F.when(valued, F.col("LAST_UPDATE")).alias("_lu"),
+        F.when(valued, F.lit(0.0) + F.col("_v")).alias("_sum"),  # as in a sum, -0 becomes 0
+        valued.cast("bigint").alias("_cnt"),
+        F.lit(1).cast("bigint").alias("_n"),
+    )
+    per_release = v.join(repeated, "_hash", "left_semi").groupBy(*QNA_CELL, "LAST_UPDATE").agg(
         F.sum("_v").alias("_s"), F.count("_v").alias("_c"), F.count(F.lit(1)).alias("_rows")
     )
     valued_lu = F.when(F.col("_c") > 0, F.col("LAST_UPDATE"))
-    return per_release.groupBy(*QNA_CELL).agg(
+    several = per_release.groupBy(*QNA_CELL).agg(
         F.max(valued_lu).alias("_lu"),
         F.max_by("_s", valued_lu).alias("_sum"),
         F.coalesce(F.max_by("_c", valued_lu), F.lit(0)).cast("bigint").alias("_cnt"),
         F.sum("_rows").cast("bigint").alias("_n"),
     )
+    return single.unionByName(several)
 
 
 def merged_states(states: DataFrame, parts: int) -> DataFrame:

@@ -3,14 +3,16 @@ restart over the same checkpoint neither loses nor double counts rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from panelcast.sources.tables import QNA_CELL, read_table
+from panelcast.sources.tables import QNA_CELL, SCHEMAS, read_table
 from panelcast.streaming.latest_cells import (
     CurrentValuesTable,
+    batch_state,
     current_values,
     latest_cell_stream,
     start_latest_cells,
@@ -114,3 +116,24 @@ def test_a_single_set_of_states_is_read_as_it_is(spark, odd_dir):
     assert merges()
     table.compact()
     assert not merges()
+
+
+def test_cells_that_come_once_in_a_batch_are_not_grouped(spark):
+    # Made-up rows. A missing code leaves a hash as it was, so the first two cells share theirs.
+    def row(sector, price_base, value, day):
+        updated = dt.datetime(2001, 2, day) if day else None
+        return ("XAA", "2000-Q4", "Q", "B1GQ", None, sector, price_base, "Y", "XDC", 6, value, None, updated)
+
+    rows = [
+        row("L", None, "1", 1), row(None, "L", "2", 1),
+        row("S1", "V", "-0", 3), row("S2", "V", "..", 3), row("S3", "V", "4", None),
+        row("S1", "L", "3", 2), row("S1", "L", "5", 2), row("S1", "L", "7", 1), row("S1", "L", None, 4),
+    ]
+    states = batch_state(spark.createDataFrame(rows, SCHEMAS["qna_obs"]))
+    found = {(r.SECTOR, r.PRICE_BASE): (r._lu and r._lu.day, str(r._sum), r._cnt, r._n) for r in states.collect()}
+    assert found == {
+        ("L", None): (1, "1.0", 1, 1), (None, "L"): (1, "2.0", 1, 1),
+        ("S1", "V"): (3, "0.0", 1, 1), ("S2", "V"): (None, "None", 0, 1), ("S3", "V"): (None, "None", 0, 1),
+        ("S1", "L"): (2, "8.0", 2, 4),
+    }
+    assert "Join LeftAnti" in states._jdf.queryExecution().optimizedPlan().toString()
